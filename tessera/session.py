@@ -22,10 +22,11 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera", shuffle_partitions: int = 8,
-                  extra_conf: dict | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra_conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -398,3 +398,72 @@ def replenish(inventory: DataFrame, plan: DataFrame) -> DataFrame:
         .otherwise(F.col("quan_in_stock"))
     return inventory.join(p, "prod_id", "left").select(
         "prod_id", new_stock.alias("quan_in_stock"), "sales")
+
+
+# ---------------------------------------------------------------- whole checkout
+
+def first_accepted_purchase(accepted: DataFrame, orders: DataFrame, orderlines: DataFrame) -> DataFrame:
+    """request_id, first_purchase: the customer had no history and this is their first accepted
+    request of the batch in arrival order (an earlier accepted request creates history)."""
+    flags = first_purchase_flags(accepted, orders, orderlines)
+    w = Window.partitionBy("customerid").orderBy(*ARRIVAL_ORDER)
+    nth = accepted.select("request_id", "customerid", *[c for c in ARRIVAL_ORDER if c != "request_id"]) \
+        .withColumn("__nth", F.row_number().over(w))
+    return (nth.join(flags.select("request_id", "first_purchase"), "request_id")
+            .select("request_id", (F.col("first_purchase") & (F.col("__nth") == 1)).alias("first_purchase")))
+
+
+def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, orders: DataFrame,
+             orderlines: DataFrame, requests: DataFrame, as_of="2026-01-01", mode: str = "compound") -> dict:
+    """Serve a batch of purchase requests end to end.
+
+    Promotion lists are fixed at the start of the batch; stock is decided exactly as
+    if the requests were served one at a time in arrival order; only a customer's
+    first accepted request can get the first-purchase offer. Returns a dict of
+    DataFrames: ``outcome`` (one row per distinct request: request_id, status,
+    reason, orderid, netamount, tax, totalamount), ``orders``, ``orderlines``,
+    ``cust_hist`` (new rows only), ``inventory`` (the whole new table) and
+    ``rejected`` (full request rows with their reason).
+    """
+    # requests and lines feed many branches of the plan: materialise them once
+    reqs = distinct_requests(requests).checkpoint(eager=True)
+    invalid = validate_requests(reqs, customers, products).checkpoint(eager=True)
+    valid = reqs.join(invalid.select("request_id"), "request_id", "left_anti")
+    lines = basket_lines(valid).join(valid.select("request_id", "customerid"), "request_id").checkpoint(eager=True)
+    decisions = admit_requests(valid, lines, inventory)
+    ok = decisions.filter("accepted").select("request_id")
+    accepted = valid.join(ok, "request_id", "left_semi")
+    acc_lines = lines.join(ok, "request_id", "left_semi")
+
+    offer = overstock_offer(products, inventory)
+    spenders = top_spenders(customers, orders)
+    sellers = monthly_best_sellers(orderlines, as_of)
+    best = best_customers(spenders, sellers, orders, orderlines)
+    slowest = slowest_category(products, inventory)
+    flags = first_accepted_purchase(accepted, orders, orderlines)
+    discounts = line_discounts(acc_lines, flags, offer, best, slowest, products)
+    priced = price_baskets(discounts, acc_lines, products, mode)
+    ids = assign_order_ids(accepted, orders)
+    header = (accepted.select("request_id", "customerid", F.to_date("request_ts").alias("orderdate"))
+              .join(ids, "request_id").join(priced, "request_id"))
+    new_orders = header.select("orderid", "orderdate", "customerid", "netamount", "tax", "totalamount")
+    new_lines = record_order_lines(acc_lines, ids, accepted)
+    new_inventory = apply_sales(inventory, acc_lines)
+
+    refused = decisions.filter(~F.col("accepted")).select(
+        "request_id", F.lit("out_of_stock").alias("reason"), F.lit(None).cast("bigint").alias("prod_id"))
+    all_rejects = invalid.unionByName(refused)
+    outcome = (reqs.select("request_id")
+               .join(all_rejects.select("request_id", "reason"), "request_id", "left")
+               .join(header.select("request_id", "orderid", "netamount", "tax", "totalamount"), "request_id", "left")
+               .select("request_id",
+                       F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+                       "reason", "orderid", "netamount", "tax", "totalamount"))
+    return {
+        "outcome": outcome,
+        "orders": new_orders,
+        "orderlines": new_lines.select("orderlineid", "orderid", "prod_id", "quantity", "orderdate"),
+        "cust_hist": new_lines.select("customerid", "orderid", "prod_id"),
+        "inventory": new_inventory,
+        "rejected": reqs.join(all_rejects, "request_id"),
+    }

@@ -235,3 +235,53 @@ def delete_products(spark: SparkSession, data_dir: str, prod_ids: list | None =
     kept = write_snapshot(products.join(doomed, "prod_id", "left_anti"), f"{out}/products")
     write_snapshot(inventory.join(doomed, "prod_id", "left_anti"), f"{out}/inventory")
     return kept
+
+
+def run_checkout(spark: SparkSession, shop: Shop, out: str, mode: str = "compound") -> dict:
+    """Run a checkout batch and write its tables under ``out``; returns the tables read back."""
+    result = R.checkout(shop.customers, shop.products, shop.inventory, shop.orders, shop.orderlines,
+                        shop.requests, AS_OF, mode)
+    return {name: write_snapshot(df, f"{out}/{name}") for name, df in result.items()}
+
+
+def checkout_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the whole request table as one batch; one outcome row per distinct request."""
+    shop = Shop.read(spark, data_dir)
+    return run_checkout(spark, shop, new_run_dir(spark, "checkout_batch"))["outcome"]
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers of the accepted requests of a checkout batch."""
+    shop = Shop.read(spark, data_dir)
+    return run_checkout(spark, shop, new_run_dir(spark, "order_totals"))["orders"]
+
+
+def checkout_then_replenish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run: checkout the request table, then replenish the updated inventory.
+
+    Returns the final inventory; the batch tables, the reorder rows and the
+    replenished inventory are written in the run folder.
+    """
+    shop = Shop.read(spark, data_dir)
+    out = new_run_dir(spark, "checkout_then_replenish")
+    tables = run_checkout(spark, shop, f"{out}/checkout")
+    plan = write_snapshot(R.reorder_plan(R.low_stock(tables["inventory"]), AS_OF), f"{out}/plan")
+    append_rows(plan.drop("tier", "factor"), f"{out}/reorder")
+    return write_snapshot(R.replenish(tables["inventory"], plan), f"{out}/inventory")
+
+
+def dedupe_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the request feed as a stream with its schema and keep one row per request_id."""
+    from tessera.streaming.checkout_stream import dedupe_to_table
+    out = new_run_dir(spark, "dedupe_request_replays")
+    return dedupe_to_table(spark, f"{data_dir.rstrip('/')}/purchase_requests.parquet", f"{out}/requests",
+                           f"{out}/_checkpoint")
+
+
+def checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the request feed as a stream against a store in a fresh run folder."""
+    from tessera.streaming.checkout_stream import checkout_stream as run
+    shop = Shop.read(spark, data_dir)
+    out = new_run_dir(spark, "checkout_stream")
+    return run(spark, f"{data_dir.rstrip('/')}/purchase_requests.parquet", shop.customers, shop.products,
+               shop.inventory, shop.orders, shop.orderlines, f"{out}/store", f"{out}/_checkpoint")

@@ -201,7 +201,8 @@ def _node_table(g: ShowGraph) -> DataFrame:
         kind(g.topics, "topic", "topic_id"),
         kind(g.stub_topics, "topic", "topic_id"),
         kind(g.users, "user", "user_id"),
-        kind(g.references.select("reference_text").distinct(), "reference", "reference_text"),
+        kind(g.raw("episode_refs").filter(F.col("reference_text").isNotNull()).select("reference_text").distinct(),
+             "reference", "reference_text"),
         kind(g.people.select("person").distinct(), "person", "person"),
     ]
     out = parts[0]

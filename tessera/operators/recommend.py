@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import top_per_group
-from tessera.operators.paths import (extend_counts, one_hop, path_counts_long, reused_after_three,
-                                     reused_after_two, two_hop_paths)
+from tessera.operators.paths import (end_value_counts, extend_counts, one_hop, path_counts_long, reach_within,
+                                     reused_after_three, reused_after_two, two_hop_paths)
 
 
 def friend_edges(friendships: DataFrame) -> DataFrame:
@@ -77,19 +77,45 @@ def favorite_episode_scores(edges: DataFrame, users: DataFrame, episodes: DataFr
         .drop("__copy")
 
 
+def circle_topic_weights(edges: DataFrame, users: DataFrame, min_hops: int = 1, max_hops: int = 3,
+                         by_depth: bool = False) -> DataFrame:
+    """(seed, [hops,] topic_id, paths, weight) over the paths of min..max hops from every user.
+
+    weight = 1 - paths / all paths of the seed (or of the seed and depth); paths to
+    users with no favourite topic count in the total only.
+    """
+    fav = users.select(F.col("user_id").alias("node"), F.col("fav_topic").alias("value"))
+    counts = end_value_counts(edges, seeds_of(users), fav, max_hops).filter(F.col("hops") >= min_hops)
+    by = ["seed", "hops"] if by_depth else ["seed"]
+    per = counts.groupBy(*by, F.col("value").alias("topic_id")).agg(F.sum("paths").alias("paths"))
+    totals = per.groupBy(*by).agg(F.sum("paths").alias("__total"))
+    return (per.filter(F.col("topic_id").isNotNull()).join(totals, by)
+            .select(*by, "topic_id", "paths", (F.lit(1.0) - F.col("paths") / F.col("__total")).alias("weight")))
+
+
 def recommend_episodes(edges: DataFrame, users: DataFrame, episodes: DataFrame, topic_edges: DataFrame,
                        k: int = 5, min_hops: int = 1, max_hops: int = 3) -> DataFrame:
     """(seed_id, rank, episode_id, title): the circle's commonest favourite topic, then the
-    top-k liked episodes carrying it by score (nulls first), then id."""
-    counts = path_counts_long(edges, seeds_of(users), min_hops, max_hops)
-    circle = counts.groupBy("seed", "node").agg(F.sum("paths").alias("paths"))
-    weights = topic_weights(circle, users, ["seed"])
+    top-k liked episodes carrying it by score (nulls first), then id.
+
+    Candidates are the favourite episodes of users min..max hops away. They are
+    found by pairing each seed's nodes at up to max_hops - 1 hops, tagged with the
+    seed's chosen topic, with the on-topic favourite episodes of those nodes'
+    friends, so only matching candidates are ever produced.
+    """
+    weights = circle_topic_weights(edges, users, min_hops, max_hops)
     chosen = top_per_group(weights, ["seed"], [F.col("weight").asc(), F.col("topic_id").asc()], 1) \
         .select("seed", "topic_id")
-    fav = users.select(F.col("user_id").alias("node"), F.col("fav_episode").alias("episode_id"))
-    liked = circle.join(fav, "node").filter(F.col("episode_id").isNotNull()).select("seed", "episode_id").distinct()
+    fav = users.select(F.col("user_id").alias("__to"), F.col("fav_episode").alias("episode_id"))
     on_topic = topic_edges.select("episode_id", "topic_id").distinct()
-    cand = liked.join(chosen, "seed").join(on_topic, ["episode_id", "topic_id"], "left_semi")
+    # (node, topic, episode): episodes liked by a friend of the node, with each topic they carry
+    friend_likes = (edges.select(F.col("src").alias("node"), F.col("dst").alias("__to")).join(fav, "__to")
+                    .select("node", "episode_id").distinct().join(on_topic, "episode_id"))
+    near = reach_within(edges, seeds_of(users), max_hops - 1)
+    if min_hops > 1:
+        raise ValueError("recommend_episodes counts the circle from one hop")
+    cand = (near.join(chosen, "seed").join(friend_likes, ["node", "topic_id"])
+            .select("seed", "episode_id").distinct())
     scored = cand.join(episode_score(episodes), "episode_id").join(episodes.select("episode_id", "title"),
                                                                    "episode_id")
     ranked = top_per_group(scored, ["seed"], [F.col("score").desc_nulls_first(), F.col("episode_id").asc()], k)

@@ -535,8 +535,7 @@ def top_friend_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_histogram_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     g = ShowGraph(spark, data_dir)
-    c = path_counts_long(g.friend_edges, _user_seeds(g), 1, 2)
-    w = M.topic_weights(c, g.users, ["seed", "hops"])
+    w = M.circle_topic_weights(g.friend_edges, g.users, 1, 2, by_depth=True)
     return w.select(F.col("seed").alias("seed_id"), "hops", "topic_id", "paths", "weight")
 
 
@@ -550,9 +549,7 @@ def global_top_friend_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     g = ShowGraph(spark, data_dir)
-    c = path_counts_long(g.friend_edges, _user_seeds(g), 1, 3)
-    circle = c.groupBy("seed", "node").agg(F.sum("paths").alias("paths"))
-    w = M.topic_weights(circle, g.users, ["seed"])
+    w = M.circle_topic_weights(g.friend_edges, g.users, 1, 3)
     return w.select(F.col("seed").alias("seed_id"), "topic_id", "paths", "weight")
 
 

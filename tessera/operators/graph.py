@@ -124,31 +124,29 @@ def pair_shortest_path(edges: DataFrame, source, target, max_levels: int = 100_0
 def longest_chain(edges: DataFrame, max_levels: int = 100_000) -> DataFrame:
     """Longest chain of nodes each linked to the next, over links that go to a smaller id.
 
-    Links to a smaller id form an acyclic graph; ``depth(v) = 1 + max depth(w)``
-    over its links is relaxed level by level until no depth changes. Returns one
-    row: start node, links, and one longest chain as an id list (ties to smaller ids).
+    Links to a smaller id form an acyclic graph. Round r keeps the nodes that start
+    a chain of exactly r links, each with its smallest such chain (element by
+    element): it is the node followed by the smallest chain of r - 1 links among
+    its successors kept in round r - 1. The level sets only shrink, so a round
+    costs the surviving nodes' links, and the rounds stop after the longest
+    chain. Returns one row: start_id, links, chain (ties to the smaller start).
     """
     back = edges.filter(F.col("dst") < F.col("src")).select("src", "dst").distinct().checkpoint(eager=True)
     nodes = back.select(F.col("src").alias("node")).union(back.select(F.col("dst").alias("node"))).distinct()
-    # best[v] = (links, chain) of the longest chain starting at v, chain as ids
-    best = nodes.select("node", F.lit(0).alias("links"), F.array("node").alias("chain")).checkpoint(eager=True)
+    level = nodes.select("node", F.array("node").alias("chain")).checkpoint(eager=True)
+    links = 0
     for _ in range(max_levels):
-        cand = (back.join(best.select(F.col("node").alias("dst"), "links", "chain"), "dst")
-                .select(F.col("src").alias("node"), (F.col("links") + 1).alias("links"),
-                        F.concat(F.array("src"), "chain").alias("chain")))
-        merged = (best.unionByName(cand).groupBy("node")
-                  .agg(F.max(F.struct("links", F.expr("transform(chain, x -> -x)").alias("neg"))).alias("b"))
-                  .select("node", F.col("b.links").alias("links"),
-                          F.expr("transform(b.neg, x -> -x)").alias("chain"))
-                  .checkpoint(eager=True))
-        changed = merged.join(best, ["node", "links"], "left_anti")
-        best = merged
-        if changed.isEmpty():
+        nxt = (back.join(level.select(F.col("node").alias("dst"), "chain"), "dst")
+               .groupBy(F.col("src").alias("node"))
+               .agg(F.min(F.concat(F.array("src"), "chain")).alias("chain"))
+               .checkpoint(eager=True))
+        if nxt.isEmpty():
             break
+        level, links = nxt, links + 1
     else:
         raise RuntimeError(f"chain search did not finish within {max_levels} levels")
-    top = best.orderBy(F.col("links").desc(), F.col("node").asc()).limit(1)
-    return top.select(F.col("node").alias("start_id"), F.col("links").cast("int").alias("links"), "chain")
+    top = level.orderBy(F.col("node").asc()).limit(1)
+    return top.select(F.col("node").alias("start_id"), F.lit(links).cast("int").alias("links"), "chain")
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int, name: str = "rank") -> DataFrame:

@@ -168,3 +168,9 @@ def test_similar_items_counts_parallel_edges(spark):
     assert got[(1, "B")] == (2, ["x", "x"])
     assert got[(2, "A")] == (2, ["x", "x"])
     assert (2, "B") not in got
+
+
+def test_longest_chain_prefers_smaller_start_and_list(spark):
+    e = _edges(spark, [(3, 1), (3, 2), (2, 1), (5, 3), (6, 4), (4, 2), (7, 9)])
+    row = G.longest_chain(e).collect()[0]
+    assert (row.start_id, row.links, list(row.chain)) == (5, 3, [5, 3, 2, 1])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.skew import spread_join
 from tessera.functions.parsing import parse_double_text, parse_truncated_int, unreadable
 
 EPISODE_FIELDS = ["title", "viewers", "date_aired", "aired_ts", "number_in_season", "season", "rating",
@@ -134,7 +135,8 @@ def compose_references(edges: DataFrame) -> DataFrame:
     refs = edges.filter(F.col("relation") == "references").select("episode_id", "reference_text")
     happened = edges.filter(F.col("relation") == "happened_in").select(
         F.col("episode_id").alias("referenced_episode_id"), "reference_text")
-    return refs.join(happened, "reference_text").select("episode_id", "referenced_episode_id").dropDuplicates()
+    return (spread_join(refs, happened, "reference_text")
+            .select("episode_id", "referenced_episode_id").dropDuplicates())
 
 
 def load_people(raw: DataFrame, episodes: DataFrame) -> DataFrame:

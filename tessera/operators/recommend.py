@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.skew import spread_join
 from tessera.operators.graph import top_per_group
 from tessera.operators.paths import (end_value_counts, extend_counts, one_hop, path_counts_long, reach_within,
                                      reused_after_three, reused_after_two, two_hop_paths)
@@ -210,7 +211,7 @@ def similar_items(topic_edges: DataFrame, episodes: DataFrame, k: int = 10) -> D
     per_title = titled.groupBy("topic_id", "title").agg(F.count(F.lit(1)).alias("__cnt"))
     seeds = titled.select(F.col("episode_id").alias("seed_id"), "topic_id", "topic",
                           F.col("title").alias("__own"))
-    pairs = seeds.join(per_title, "topic_id").withColumn(
+    pairs = spread_join(seeds, per_title, "topic_id").withColumn(
         "__m", F.col("__cnt") - F.when(F.col("title") == F.col("__own"), 1).otherwise(0)).filter(F.col("__m") > 0)
     agg = pairs.groupBy("seed_id", "title").agg(
         F.sum("__m").alias("shared"),
@@ -225,7 +226,7 @@ def weighted_similar_items(topic_edges: DataFrame, weights: DataFrame) -> DataFr
     w = weights.select("topic_id", "topic", "weight")
     left = e.select(F.col("episode_id").alias("seed_id"), "topic_id", F.col("score").alias("__s1"))
     right = e.select("episode_id", "topic_id", F.col("score").alias("__s2"))
-    pairs = left.join(right, "topic_id").filter(
+    pairs = spread_join(left, right, "topic_id").filter(
         (F.col("seed_id") != F.col("episode_id")) | (F.col("__s1") != F.col("__s2")))
     pairs = pairs.join(w, "topic_id")
     return pairs.groupBy("seed_id", "episode_id").agg(

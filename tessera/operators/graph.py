@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ordering import global_position
+from tessera.session import checkpoint_dir
 
 DAY_SECONDS = 86400
 
@@ -48,6 +49,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 def reachable(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000) -> DataFrame:
     """Distinct (seed, node) reached by one or more edges; a seed appears only on a cycle."""
+    checkpoint_dir(edges.sparkSession)
     frontier = (edges.select(F.col("src").alias("seed"), F.col("dst").alias("node"))
                 .join(seeds, "seed", "left_semi").distinct().checkpoint(eager=True))
     levels = [frontier]
@@ -71,6 +73,7 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000
     is kept: the smallest path to a node extends the smallest path to some
     predecessor at the previous level. The seed itself is not a target.
     """
+    checkpoint_dir(edges.sparkSession)
     start = seeds.select("seed", F.array(F.col("seed")).alias("path"), F.col("seed").alias("node"))
     frontier = start.checkpoint(eager=True)
     levels = []
@@ -100,6 +103,7 @@ def pair_shortest_path(edges: DataFrame, source, target, max_levels: int = 100_0
     Breadth-first from the source only, stopping at the level that reaches the target.
     """
     spark = edges.sparkSession
+    checkpoint_dir(spark)
     frontier = spark.createDataFrame([(source, [source])], "node string, path array<string>").checkpoint(eager=True)
     visited = [frontier.select("node")]
     e = edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
@@ -131,6 +135,7 @@ def longest_chain(edges: DataFrame, max_levels: int = 100_000) -> DataFrame:
     costs the surviving nodes' links, and the rounds stop after the longest
     chain. Returns one row: start_id, links, chain (ties to the smaller start).
     """
+    checkpoint_dir(edges.sparkSession)
     back = edges.filter(F.col("dst") < F.col("src")).select("src", "dst").distinct().checkpoint(eager=True)
     nodes = back.select(F.col("src").alias("node")).union(back.select(F.col("dst").alias("node"))).distinct()
     level = nodes.select("node", F.array("node").alias("chain")).checkpoint(eager=True)

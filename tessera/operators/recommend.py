@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.skew import spread_join
 from tessera.operators.graph import top_per_group
+from tessera.session import checkpoint_dir
 from tessera.operators.paths import (end_value_counts, extend_counts, one_hop, path_counts_long, reach_within,
                                      reused_after_three, reused_after_two, two_hop_paths)
 
@@ -147,6 +148,7 @@ def suggest_friends(edges: DataFrame, users: DataFrame, k: int = 4, min_hops: in
     that already has k rows at a shorter length needs no longer paths, so longer
     lengths are counted only for the seeds still short of k.
     """
+    checkpoint_dir(users.sparkSession)
     seeds = seeds_of(users)
     sp = _profiles(users, "s", "seed")
     fp = _profiles(users, "f", "node")

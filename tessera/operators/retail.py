@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.money import MONEY, dec, order_amounts, to_money
 from tessera.functions.ordering import global_position, top_k
+from tessera.session import checkpoint_dir
 
 ARRIVAL_ORDER = ["received_ts", "request_id"]
 
@@ -275,6 +276,7 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
     always resolves, so the rounds end with the serial outcome. Products without
     an inventory row always pass. Each round is checkpointed.
     """
+    checkpoint_dir(requests.sparkSession)
     ordered = global_position(requests.select("request_id", *[c for c in ARRIVAL_ORDER if c != "request_id"]),
                               ARRIVAL_ORDER, name="seq")
     demand = (lines.groupBy("request_id", "prod_id").agg(F.sum("quantity").alias("demand"))
@@ -425,6 +427,7 @@ def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, or
     ``cust_hist`` (new rows only), ``inventory`` (the whole new table) and
     ``rejected`` (full request rows with their reason).
     """
+    checkpoint_dir(requests.sparkSession)
     # requests and lines feed many branches of the plan: materialise them once
     reqs = distinct_requests(requests).checkpoint(eager=True)
     invalid = validate_requests(reqs, customers, products).checkpoint(eager=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import retail as R
-from tessera.session import new_run_dir
+from tessera.session import checkpoint_dir, new_run_dir
 from tessera.sources.tables import append_rows, read_table, write_snapshot
 
 AS_OF = "2026-01-01"
@@ -31,6 +31,7 @@ class Shop:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Shop":
+        checkpoint_dir(spark)
         names = ["customers", "products", "inventory", "shop_orders", "orderlines", "purchase_requests"]
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
@@ -193,10 +194,12 @@ def apply_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     return R.low_stock(read_table(spark, data_dir, "inventory"))
 
 
 def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     plan = R.reorder_plan(R.low_stock(read_table(spark, data_dir, "inventory")), AS_OF)
     return plan.drop("factor")
 

@@ -17,7 +17,7 @@ from tessera.operators import graph as G
 from tessera.operators import graph_build as B
 from tessera.operators import recommend as M
 from tessera.operators.paths import path_counts_long, two_hop_paths
-from tessera.session import new_run_dir
+from tessera.session import checkpoint_dir, new_run_dir
 from tessera.sources.tables import read_table, write_snapshot
 
 # Parameters of the show queries.
@@ -29,15 +29,22 @@ NAMED_TOPIC = "rooftop talks"
 
 class ShowGraph:
     def __init__(self, spark: SparkSession, data_dir: str):
+        checkpoint_dir(spark)
         self.spark = spark
         self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @staticmethod
+    def _keep(df: DataFrame) -> DataFrame:
+        """Materialise a loaded table once: later queries read it instead of re-running its loader."""
+        return df.checkpoint(eager=True)
+
     @cached_property
     def _episodes(self):
-        return B.load_episodes(self.raw("episodes"))
+        nodes, report = B.load_episodes(self.raw("episodes"))
+        return self._keep(nodes), report
 
     @property
     def episodes(self) -> DataFrame:
@@ -53,15 +60,16 @@ class ShowGraph:
 
     @cached_property
     def next_links(self) -> DataFrame:
-        return G.link_sequence(self.episodes, "episode_id", "next_episode_id")
+        return self._keep(G.link_sequence(self.episodes, "episode_id", "next_episode_id"))
 
     @cached_property
     def appearances(self) -> DataFrame:
-        return B.load_appearances(self.raw("appearances"), self.episodes)
+        return self._keep(B.load_appearances(self.raw("appearances"), self.episodes))
 
     @cached_property
     def _topics(self):
-        return B.load_topics(self.raw("episode_topics"), self.episodes)
+        nodes, edges, rejected = B.load_topics(self.raw("episode_topics"), self.episodes)
+        return self._keep(nodes), self._keep(edges), rejected
 
     @property
     def topics(self) -> DataFrame:
@@ -73,7 +81,8 @@ class ShowGraph:
 
     @cached_property
     def _users(self):
-        return B.load_users(self.raw("users"))
+        users, rejected = B.load_users(self.raw("users"))
+        return self._keep(users), rejected
 
     @property
     def users(self) -> DataFrame:
@@ -83,7 +92,7 @@ class ShowGraph:
     def favorites(self) -> DataFrame:
         likes = B.link_foreign_key(self.users, "fav_episode", self.episodes, "episode_id", "likes_episode")
         interest = B.link_foreign_key(self.users, "fav_topic", self.topics, "topic_id", "has_interest")
-        return likes.unionByName(interest)
+        return self._keep(likes.unionByName(interest))
 
     @cached_property
     def stub_episodes(self) -> DataFrame:
@@ -97,7 +106,7 @@ class ShowGraph:
 
     @cached_property
     def friendships(self) -> DataFrame:
-        return B.load_friendships(self.raw("friendships"), self.users)
+        return self._keep(B.load_friendships(self.raw("friendships"), self.users))
 
     @property
     def friend_edges(self) -> DataFrame:
@@ -105,15 +114,15 @@ class ShowGraph:
 
     @cached_property
     def references(self) -> DataFrame:
-        return B.load_references(self.raw("episode_refs"), self.episodes)
+        return self._keep(B.load_references(self.raw("episode_refs"), self.episodes))
 
     @cached_property
     def reference_links(self) -> DataFrame:
-        return B.compose_references(self.references)
+        return self._keep(B.compose_references(self.references))
 
     @cached_property
     def people(self) -> DataFrame:
-        return B.load_people(self.raw("episodes"), self.episodes)
+        return self._keep(B.load_people(self.raw("episodes"), self.episodes))
 
     @property
     def wrote(self) -> DataFrame:

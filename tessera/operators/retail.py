@@ -274,7 +274,8 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
     demand. A request is rejected once ``lo + demand > stock`` for some product and
     accepted once ``hi + demand <= stock`` for all; the earliest undecided request
     always resolves, so the rounds end with the serial outcome. Products without
-    an inventory row always pass. Each round is checkpointed.
+    an inventory row always pass, as does a product whose remaining demand fits its
+    stock, so only tight products take part in later rounds. Each round is checkpointed.
     """
     checkpoint_dir(requests.sparkSession)
     ordered = global_position(requests.select("request_id", *[c for c in ARRIVAL_ORDER if c != "request_id"]),
@@ -291,9 +292,13 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
             break
         live = (demand.join(status.select("request_id", "accepted"), "request_id")
                 .filter(F.col("accepted").isNull() | F.col("accepted")))
-        # Only products with an undecided line can change a decision.
-        hot = live.filter(F.col("accepted").isNull()).select("prod_id").distinct()
-        live = live.join(hot, "prod_id", "left_semi")
+        # Only a product whose undecided and accepted demand together exceed its stock
+        # can reject anything; every other product passes all its lines.
+        tight = (live.groupBy("prod_id")
+                 .agg(F.sum("demand").alias("__all"), F.first("quan_in_stock").alias("__stock"),
+                      F.max(F.col("accepted").isNull()).alias("__open"))
+                 .filter(F.col("__open") & (F.col("__all") > F.col("__stock"))).select("prod_id"))
+        live = live.join(tight, "prod_id", "left_semi")
         accepted_demand = F.when(F.col("accepted"), F.col("demand")).otherwise(F.lit(0))
         live = _prefix_before(live, "prod_id", "seq", {"lo": accepted_demand, "hi": F.col("demand")}, chunk)
         verdict = (live.filter(F.col("accepted").isNull())

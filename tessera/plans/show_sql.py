@@ -292,3 +292,28 @@ SELECT seed_id, CAST(rank AS INTEGER) AS rank, episode_id, title FROM (
   FROM cand c JOIN ep e USING (episode_id) JOIN score s USING (episode_id))
 WHERE rank <= 5
 """
+WEIGHTED_SIMILAR_EPISODES_SQL = "WITH " + _GRAPH + """,
+w AS (
+  SELECT topic_id, any_value(topic) AS topic,
+         1.0 - count(*) / ((SELECT count(*) FROM ep) + (SELECT count(*) FROM stub_ep)) AS weight
+  FROM topic_edges GROUP BY topic_id)
+SELECT a.episode_id AS seed_id, b.episode_id, sum(w.weight) AS score,
+       list_sort(list({'topic': w.topic, 'weight': w.weight})) AS topics
+FROM topic_edges a JOIN topic_edges b ON a.topic_id = b.topic_id AND NOT (a.episode_id = b.episode_id AND a.score = b.score)
+JOIN w ON w.topic_id = a.topic_id
+GROUP BY a.episode_id, b.episode_id
+"""
+SUGGEST_FRIENDS_SMALL_SQL = "WITH " + _GRAPH + """,
+p4 AS (SELECT p.seed, p.n1, p.n2, p.n3, d.id2 AS n4 FROM p3 p JOIN fr d ON p.n3 = d.id1
+       WHERE NOT (d.id1 = p.seed AND d.id2 = p.n1) AND NOT (d.id1 = p.n1 AND d.id2 = p.n2)
+         AND NOT (d.id1 = p.n2 AND d.id2 = p.n3)),
+ends AS (SELECT seed, n2 AS f, 2 AS hops FROM p2 UNION ALL SELECT seed, n3, 3 FROM p3
+         UNION ALL SELECT seed, n4, 4 FROM p4),
+q AS (
+  SELECT e.seed, e.f, e.hops FROM ends e JOIN u s ON s.user_id = e.seed JOIN u f ON f.user_id = e.f
+  WHERE coalesce((s.nationality = f.nationality AND (f.age = s.age OR f.age = s.age + 3))
+                 OR (f.fav_topic = s.fav_topic AND f.fav_episode = s.fav_episode
+                     AND f.fav_character = s.fav_character), false))
+SELECT seed AS seed_id, CAST(rank AS INTEGER) AS rank, f AS friend_id, CAST(hops AS INTEGER) AS hops FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed ORDER BY hops, f) AS rank FROM q) WHERE rank <= 4
+"""

@@ -59,3 +59,11 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_sql(spark, sf001, name, sql):
     assert_same(getattr(show, name)(spark, sf001), sf001, sql)
+
+
+def test_weighted_similar_episodes(spark, sf001):
+    assert_same(show.weighted_similar_episodes(spark, sf001), sf001, show_sql.WEIGHTED_SIMILAR_EPISODES_SQL)
+
+
+def test_suggest_friends_against_enumeration(spark, sf0001):
+    assert_same(show.suggest_friends(spark, sf0001), sf0001, show_sql.SUGGEST_FRIENDS_SMALL_SQL)

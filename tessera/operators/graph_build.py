@@ -31,13 +31,17 @@ def merge_nodes(existing: DataFrame, rows: DataFrame, key: list[str], order: str
     return existing.unionByName(fresh.select(*existing.columns))
 
 
-def merge_edges(existing: DataFrame, rows: DataFrame, src_nodes: DataFrame, dst_nodes: DataFrame,
+def merge_edges(existing: DataFrame, rows: DataFrame, src_keys: DataFrame, dst_keys: DataFrame,
                 src: str, dst: str, key_props: tuple = ()) -> DataFrame:
-    """Insert absent edges whose two endpoints exist; an edge is (src, dst, *key_props)."""
+    """Insert absent edges whose two endpoints exist; an edge is (src, dst, *key_props).
+
+    ``src_keys`` and ``dst_keys`` are one-column DataFrames of the endpoint node keys.
+    Running it again with the same rows adds nothing.
+    """
     cols = [src, dst, *key_props]
     cand = (rows.select(*cols)
-            .join(src_nodes.select(F.col(src_nodes.columns[0]).alias(src)), src, "left_semi")
-            .join(dst_nodes.select(F.col(dst_nodes.columns[0]).alias(dst)), dst, "left_semi")
+            .join(src_keys.select(F.col(src_keys.columns[0]).alias(src)), src, "left_semi")
+            .join(dst_keys.select(F.col(dst_keys.columns[0]).alias(dst)), dst, "left_semi")
             .dropDuplicates(cols))
     fresh = cand.join(existing.select(*cols), cols, "left_anti")
     return existing.unionByName(fresh.select(*existing.columns))

@@ -413,11 +413,12 @@ def first_accepted_purchase(accepted: DataFrame, orders: DataFrame, orderlines:
     """request_id, first_purchase: the customer had no history and this is their first accepted
     request of the batch in arrival order (an earlier accepted request creates history)."""
     flags = first_purchase_flags(accepted, orders, orderlines)
-    w = Window.partitionBy("customerid").orderBy(*ARRIVAL_ORDER)
-    nth = accepted.select("request_id", "customerid", *[c for c in ARRIVAL_ORDER if c != "request_id"]) \
-        .withColumn("__nth", F.row_number().over(w))
-    return (nth.join(flags.select("request_id", "first_purchase"), "request_id")
-            .select("request_id", (F.col("first_purchase") & (F.col("__nth") == 1)).alias("first_purchase")))
+    # one customer may send a large share of all requests: take the first per
+    # customer with a map-side-combined min instead of a per-customer window
+    first = accepted.groupBy("customerid").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("__first"))
+    firsts = first.select(F.col("__first.request_id").alias("request_id"), F.lit(True).alias("__is_first"))
+    return (flags.join(firsts, "request_id", "left")
+            .select("request_id", (F.col("first_purchase") & F.col("__is_first").isNotNull()).alias("first_purchase")))
 
 
 def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, orders: DataFrame,

@@ -149,3 +149,14 @@ def test_checkout_conserves_stock_and_never_oversells(spark, sf0001):
     assert out["outcome"].count() == n_req
     accepted = out["outcome"].filter(F.col("status") == "accepted").count()
     assert out["orders"].count() == accepted
+
+
+def test_only_first_accepted_request_is_a_first_purchase(spark):
+    base = dt.datetime(2026, 1, 1)
+    acc = spark.createDataFrame([(1, base, base + dt.timedelta(minutes=5), 7), (2, base, base, 7),
+                                 (3, base, base, 8)],
+                                "request_id bigint, request_ts timestamp_ntz, received_ts timestamp_ntz, customerid bigint")
+    orders = spark.createDataFrame([(100, 8)], "orderid bigint, customerid bigint")
+    lines = spark.createDataFrame([(100,)], "orderid bigint")
+    got = {r.request_id: r.first_purchase for r in R.first_accepted_purchase(acc, orders, lines).collect()}
+    assert got == {1: False, 2: True, 3: False}

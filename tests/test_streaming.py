@@ -41,3 +41,29 @@ def test_checkout_stream_restart_repeats_no_work(spark, sf0001):
     accepted = [r for r in first if r[1] == "accepted"]
     assert len({r[3] for r in accepted}) == len(accepted)
     assert all(r[3] > 0 for r in accepted)
+
+
+def test_checkout_stream_over_several_batches_serves_each_request_once(spark, sf0001):
+    shop = Shop.read(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="stream-multi-")
+    reqs = shop.requests
+    cut = reqs.approxQuantile("request_id", [0.5], 0.0)[0]
+    feed = os.path.join(folder, "feed")
+    # two files; the second also replays a few messages of the first
+    reqs.filter(reqs.request_id <= cut).coalesce(1).write.parquet(os.path.join(feed, "part1"))
+    reqs.filter((reqs.request_id > cut) | (reqs.request_id < cut / 2 + 50)).coalesce(1) \
+        .write.parquet(os.path.join(feed, "part2"))
+    out = checkout_stream(spark, os.path.join(feed, "*"), shop.customers, shop.products, shop.inventory,
+                          shop.orders, shop.orderlines, os.path.join(folder, "store"),
+                          os.path.join(folder, "ckpt"), files_per_batch=1)
+    rows = out.collect()
+    ids = [r.request_id for r in rows]
+    assert len(ids) == len(set(ids)) == reqs.select("request_id").distinct().count()
+    store = os.path.join(folder, "store")
+    batches = sorted(d for d in os.listdir(store) if d.startswith("batch="))
+    assert len(batches) >= 2
+    last = spark.read.parquet(os.path.join(store, batches[-1], "inventory"))
+    opening = {r.prod_id: r.quan_in_stock for r in shop.inventory.collect()}
+    for r in last.collect():
+        if opening[r.prod_id] >= 0:
+            assert r.quan_in_stock >= 0

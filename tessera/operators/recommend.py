@@ -215,11 +215,15 @@ def similar_items(topic_edges: DataFrame, episodes: DataFrame, k: int = 10) -> D
                           F.col("title").alias("__own"))
     pairs = spread_join(seeds, per_title, "topic_id").withColumn(
         "__m", F.col("__cnt") - F.when(F.col("title") == F.col("__own"), 1).otherwise(0)).filter(F.col("__m") > 0)
-    agg = pairs.groupBy("seed_id", "title").agg(
-        F.sum("__m").alias("shared"),
-        F.sort_array(F.flatten(F.collect_list(F.array_repeat(F.col("topic"), F.col("__m").cast("int"))))).alias("topics"))
-    ranked = top_per_group(agg, ["seed_id"], [F.col("shared").desc(), F.col("title").asc()], k)
-    return ranked.select("seed_id", F.col("rank").cast("int"), "title", "shared", "topics")
+    shared = pairs.groupBy("seed_id", "title").agg(F.sum("__m").alias("shared"))
+    ranked = top_per_group(shared, ["seed_id"], [F.col("shared").desc(), F.col("title").asc()], k)
+    # topic lists are built only for the k titles kept per seed
+    kept = pairs.join(ranked.select("seed_id", "title"), ["seed_id", "title"], "left_semi")
+    lists = kept.groupBy("seed_id", "title").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat(F.col("topic"), F.col("__m").cast("int")))))
+        .alias("topics"))
+    return (ranked.join(lists, ["seed_id", "title"])
+            .select("seed_id", F.col("rank").cast("int"), "title", "shared", "topics"))
 
 
 def weighted_similar_items(topic_edges: DataFrame, weights: DataFrame) -> DataFrame:

@@ -149,30 +149,49 @@ def suggest_friends(edges: DataFrame, users: DataFrame, k: int = 4, min_hops: in
     lengths are counted only for the seeds still short of k.
     """
     checkpoint_dir(users.sparkSession)
+    if not 2 <= min_hops <= max_hops <= 4:
+        raise ValueError("hops must satisfy 2 <= min_hops <= max_hops <= 4")
     seeds = seeds_of(users)
     sp = _profiles(users, "s", "seed")
     fp = _profiles(users, "f", "node")
+    # the end user's profile rides on the edge, the seed's on the count row, so the
+    # match test runs inside the last-hop join and only matching paths are aggregated
+    e_prof = (edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
+              .join(fp.withColumnRenamed("node", "__next"), "__next"))
+
+    def qualifying_next_hop(base: DataFrame, reused: DataFrame) -> DataFrame:
+        walks = (spread_join(base.join(sp, "seed"), e_prof, "node").filter(_qualifies())
+                 .groupBy("seed", F.col("__next").alias("node")).agg(F.sum("paths").alias("paths")))
+        minus = (reused.join(sp, "seed").join(fp, "node").filter(_qualifies())
+                 .groupBy("seed", "node").agg(F.count(F.lit(1)).alias("__reused")))
+        return (walks.join(minus, ["seed", "node"], "left")
+                .select("seed", "node", (F.col("paths") - F.coalesce(F.col("__reused"), F.lit(0))).alias("paths"))
+                .filter(F.col("paths") > 0))
+
     found = []
     open_seeds = seeds
     p2 = two_hop_paths(edges, seeds).checkpoint(eager=True)
-    counts = None
-    for h in range(1, max_hops + 1):
-        if h == 1:
-            counts = one_hop(edges, open_seeds)
-        elif h == 2:
-            counts = p2.groupBy("seed", F.col("n2").alias("node")).agg(F.count(F.lit(1)).alias("paths"))
-        else:
-            mine = p2.join(open_seeds, "seed", "left_semi")
-            reused = reused_after_two(mine) if h == 3 else reused_after_three(mine, edges)
-            counts = extend_counts(counts.join(open_seeds, "seed", "left_semi"), edges, reused)
-        counts = counts.checkpoint(eager=True)
-        if h < min_hops:
-            continue
-        q = (counts.join(sp, "seed").join(fp, "node").filter(_qualifies())
-             .select("seed", "node", F.lit(h).alias("hops"), "paths").checkpoint(eager=True))
-        found.append(q)
+    prev = p2.groupBy("seed", F.col("n2").alias("node")).agg(F.count(F.lit(1)).alias("paths")).checkpoint(eager=True)
+
+    def record(q: DataFrame, h: int):
+        nonlocal open_seeds
+        found.append(q.select("seed", "node", F.lit(h).alias("hops"), "paths").checkpoint(eager=True))
         have = _union(found).groupBy("seed").agg(F.sum("paths").alias("__n"))
         open_seeds = open_seeds.join(have.filter(F.col("__n") >= k), "seed", "left_anti").checkpoint(eager=True)
+
+    if min_hops <= 2:
+        record(prev.join(sp, "seed").join(fp, "node").filter(_qualifies()).select("seed", "node", "paths"), 2)
+    for h in range(3, max_hops + 1):
+        mine = p2.join(open_seeds, "seed", "left_semi")
+        reused = reused_after_two(mine) if h == 3 else reused_after_three(mine, edges)
+        base = prev.join(open_seeds, "seed", "left_semi")
+        if h >= min_hops:
+            record(qualifying_next_hop(base, reused), h)
+        if h < max_hops:
+            # full counts for the next hop, only for seeds still short of k
+            base = base.join(open_seeds, "seed", "left_semi")
+            reused = reused.join(open_seeds, "seed", "left_semi")
+            prev = extend_counts(base, edges, reused).checkpoint(eager=True)
     rows = _union(found)
     w_order = [F.col("hops").asc(), F.col("node").asc()]
     w = Window.partitionBy("seed").orderBy(*w_order).rowsBetween(Window.unboundedPreceding, 0)

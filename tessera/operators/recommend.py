@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.skew import spread_join
 from tessera.operators.graph import top_per_group
 from tessera.session import checkpoint_dir
-from tessera.operators.paths import (end_value_counts, extend_counts, one_hop, path_counts_long, reach_within,
+from tessera.operators.paths import (end_value_counts, extend_counts, path_counts_long, reach_within,
                                      reused_after_three, reused_after_two, two_hop_paths)
 
 
@@ -25,24 +25,6 @@ def seeds_of(users: DataFrame) -> DataFrame:
     return users.select(F.col("user_id").alias("seed")).distinct()
 
 
-def topic_votes(counts: DataFrame, users: DataFrame) -> DataFrame:
-    """(seed, [hops,] topic_id, paths) plus the seed total over all end users, topics null or not."""
-    fav = users.select(F.col("user_id").alias("node"), F.col("fav_topic").alias("topic_id"))
-    return counts.join(fav, "node")
-
-
-def topic_weights(counts: DataFrame, users: DataFrame, by: list[str]) -> DataFrame:
-    """Per group ``by`` (seed, maybe hops): paths ending at each non-null topic and
-    weight = 1 - paths / all paths of the group (paths to users with no topic count in the total)."""
-    votes = topic_votes(counts, users)
-    totals = counts.groupBy(*by).agg(F.sum("paths").alias("__total"))
-    per_topic = (votes.filter(F.col("topic_id").isNotNull())
-                 .groupBy(*by, "topic_id").agg(F.sum("paths").alias("paths")))
-    return (per_topic.join(totals, by)
-            .select(*by, "topic_id", "paths",
-                    (F.lit(1.0) - F.col("paths") / F.col("__total")).alias("weight")))
-
-
 def friend_topic_histogram(edges: DataFrame, users: DataFrame) -> DataFrame:
     """(seed_id, topic_id, friends): direct friends' favourite topics, one per edge."""
     fav = users.select(F.col("user_id").alias("dst"), F.col("fav_topic").alias("topic_id"))

@@ -12,7 +12,7 @@ import duckdb
 
 def _norm(v):
     if isinstance(v, Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral_value() else format(v.normalize(), "f")
+        return format(v.normalize(), "f")
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, bool):

@@ -284,14 +284,19 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
               .join(inventory.select("prod_id", "quan_in_stock"), "prod_id")
               .join(ordered.select("request_id", "seq"), "request_id")
               .checkpoint(eager=True))
-    status = ordered.select("request_id", "seq", F.lit(None).cast("boolean").alias("accepted"))
-    status = status.checkpoint(eager=True)
+    # Only undecided requests are carried from round to round; decided ones are
+    # kept as one checkpointed part per round.
+    open_reqs = ordered.select("request_id").checkpoint(eager=True)
+    accepted_parts, rejected_parts = [], []
     for _ in range(max_rounds):
-        open_ids = status.filter(F.col("accepted").isNull()).select("request_id")
-        if open_ids.isEmpty():
+        if open_reqs.isEmpty():
             break
-        live = (demand.join(status.select("request_id", "accepted"), "request_id")
-                .filter(F.col("accepted").isNull() | F.col("accepted")))
+        undecided_lines = demand.join(open_reqs, "request_id", "left_semi") \
+            .withColumn("accepted", F.lit(None).cast("boolean"))
+        live = undecided_lines
+        if accepted_parts:
+            live = live.unionByName(demand.join(_union_parts(accepted_parts), "request_id", "left_semi")
+                                    .withColumn("accepted", F.lit(True)))
         # Only a product whose undecided and accepted demand together exceed its stock
         # can reject anything; every other product passes all its lines.
         tight = (live.groupBy("prod_id")
@@ -305,17 +310,30 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
                    .groupBy("request_id")
                    .agg(F.max(F.col("lo") + F.col("demand") > F.col("quan_in_stock")).alias("__no"),
                         F.min(F.col("hi") + F.col("demand") <= F.col("quan_in_stock")).alias("__yes")))
-        new = (status.join(verdict, "request_id", "left")
-               .select("request_id", "seq",
-                       F.when(F.col("accepted").isNotNull(), F.col("accepted"))
-                       .when(F.col("__no"), F.lit(False))
-                       # open requests with no stocked product pass outright
-                       .when(F.col("__yes") | F.col("__no").isNull(), F.lit(True))
-                       .alias("accepted")))
-        status = new.checkpoint(eager=True)
+        decided = (open_reqs.join(verdict, "request_id", "left")
+                   .select("request_id",
+                           F.when(F.col("__no"), F.lit(False))
+                           # requests with no tight product pass outright
+                           .when(F.col("__yes") | F.col("__no").isNull(), F.lit(True))
+                           .alias("accepted"))
+                   .checkpoint(eager=True))
+        accepted_parts.append(decided.filter(F.col("accepted")).select("request_id"))
+        rejected_parts.append(decided.filter(~F.col("accepted")).select("request_id"))
+        open_reqs = decided.filter(F.col("accepted").isNull()).select("request_id").checkpoint(eager=True)
     else:
         raise RuntimeError(f"admission did not settle within {max_rounds} rounds")
-    return status.select("request_id", "accepted")
+    out = [p.withColumn("accepted", F.lit(True)) for p in accepted_parts] + \
+          [p.withColumn("accepted", F.lit(False)) for p in rejected_parts]
+    if not out:
+        return ordered.select("request_id", F.lit(True).alias("accepted")).filter(F.lit(False))
+    return _union_parts(out)
+
+
+def _union_parts(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def assign_order_ids(accepted: DataFrame, orders: DataFrame) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import quality, toxicity
 from tessera.llm.decontaminate import find_items, words
 from tessera.llm.mixing import plan_mix
 from tessera.llm.secrets import KNOWN, find_secrets, span_list
 from tessera.llm.sharding import shard_rows
+from tessera.llm.token_store import read_store, write_store
+from tessera.llm.vector_search import top_inner_products
+from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
 SHARDS = 16
@@ -50,3 +56,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(read_table(spark, data_dir, "documents"))
     return (plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken")))
+
+
+def _fold(folds: int, number: int):
+    """True for the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == number
+
+
+def _judged(scores: DataFrame, folds: int, number: int, cut: float, *more: str) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(_fold(folds, number), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= cut).cast("int").alias("predicted"), *more)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside the held-out fifth, and its worst sentence."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = toxicity.train(docs, read_table(spark, data_dir, "labels").filter(~_fold(5, 0)))
+    return _judged(toxicity.score_toxicity(docs, weights), 5, 0, 0.5, "worst_sentence", "sentence_score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from good labels outside the held-out quarter and unlabelled text."""
+    docs = read_table(spark, data_dir, "documents")
+    _, model = quality.train(docs, read_table(spark, data_dir, "labels").filter(~_fold(4, 2)))
+    return _judged(quality.score_quality(docs, model), 4, 2, 0.7)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest integer inner products for every twentieth embedding."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform(
+        "embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(64 * x.cast("double")).cast("double")))
+        .alias("vector"))
+    found = top_inner_products(rows, rows.filter("vec_id % 20 = 0"))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to a store in the session's shared folder and read it back."""
+    folder = new_run_dir(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_store(spark, folder, write_store(read_table(spark, data_dir, "documents"), folder, tokenizer))

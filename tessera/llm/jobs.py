@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.llm import quality, toxicity
 from tessera.llm.decontaminate import find_items, words
 from tessera.llm.mixing import plan_mix
+from tessera.llm.ngram_join import similar_groups
 from tessera.llm.secrets import KNOWN, find_secrets, span_list
 from tessera.llm.sharding import shard_rows
 from tessera.llm.token_store import read_store, write_store
@@ -96,3 +97,8 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
     folder = new_run_dir(spark, "token-files")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return read_store(spark, folder, write_store(read_table(spark, data_dir, "documents"), folder, tokenizer))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates that every document belongs to, at 80 percent of common five-word n-grams."""
+    return similar_groups(read_table(spark, data_dir, "documents"))

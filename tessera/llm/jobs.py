@@ -11,6 +11,7 @@ from tessera.llm import quality, toxicity
 from tessera.llm.decontaminate import find_items, words
 from tessera.llm.mixing import plan_mix
 from tessera.llm.ngram_join import similar_groups
+from tessera.llm.repeats import drop_repeats
 from tessera.llm.secrets import KNOWN, find_secrets, span_list
 from tessera.llm.sharding import shard_rows
 from tessera.llm.token_store import read_store, write_store
@@ -102,3 +103,9 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to, at 80 percent of common five-word n-grams."""
     return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    kept = drop_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

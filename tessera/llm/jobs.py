@@ -70,10 +70,15 @@ def _judged(scores: DataFrame, folds: int, number: int, cut: float, *more: str)
                          (F.col("score") >= cut).cast("int").alias("predicted"), *more)
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that the toxicity model may learn from."""
+    return read_table(spark, data_dir, "labels").filter(~_fold(5, 0))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out fifth, and its worst sentence."""
     docs = read_table(spark, data_dir, "documents")
-    weights = toxicity.train(docs, read_table(spark, data_dir, "labels").filter(~_fold(5, 0)))
+    weights = toxicity.train(docs, toxicity_labels(spark, data_dir))
     return _judged(toxicity.score_toxicity(docs, weights), 5, 0, 0.5, "worst_sentence", "sentence_score")
 
 

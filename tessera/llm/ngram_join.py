@@ -307,3 +307,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     least = placed.groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least"))
                                              .otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of ``similar_groups``: that with the smallest doc_id.
+
+    Rows equal in doc_id and text are one document; texts without words are kept.
+    """
+    kept = (similar_groups(docs, n, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.col("doc_id").alias("kept_id")).distinct())
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col("doc_id").alias("id"), F.xxhash64("text").alias("h"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["id", "h"])
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns]))

@@ -1,12 +1,12 @@
 """Token ids on disk, with constant-time access by document key.
 
-A store is a folder of shards in key order. ``<shard>.ids`` holds nothing but the ids of its
+A store is a folder of shards. ``<shard>.ids`` holds nothing but the ids of its
 documents, one after another, as little-endian integers of 2 bytes (4 for larger
 vocabularies). ``<shard>.idx`` holds a minimal perfect hash of the keys: level after level,
 keys that hash to a place of their own keep it, the others go on to the next level; the
 number of taken places before a key's own is its slot. A slot stores a fingerprint, which
 turns away nearly all foreign keys, and the number of the key's first document; the exact
-keys and the offsets follow in document order.
+keys, the offsets and the next document with the same key follow in document order.
 
 Tasks write under names of their own, so a repeated task can't damage a shard; only files
 named in the list that ``write_store`` returns belong to the store.
@@ -112,14 +112,17 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
 
 
 def pack_index(keys: np.ndarray, sizes: np.ndarray) -> bytes:
-    """Index of documents in storage order: equal keys stand together."""
+    """Index of documents in storage order."""
     distinct, first = np.unique(keys, return_index=True)
+    order, following = np.argsort(keys, kind="stable"), np.full(len(keys), -1, np.int64)
+    same = keys[order[1:]] == keys[order[:-1]]
+    following[order[:-1][same]] = order[1:][same]
     index = KeyIndex.build(distinct)
     slots = index.slots(distinct)
     prints, documents = np.zeros(len(distinct), np.uint32), np.zeros(len(distinct), np.int64)
     prints[slots], documents[slots] = _fingerprint(distinct), first
     out = io.BytesIO()
-    np.savez(out, keys=keys, offsets=np.r_[0, np.cumsum(sizes)].astype(np.int64), prints=prints, documents=documents,
+    np.savez(out, keys=keys, offsets=np.r_[0, np.cumsum(sizes)].astype(np.int64), prints=prints, documents=documents, following=following,
              **{f"level{i}": np.packbits(x.astype(bool)) for i, x in enumerate(index.levels)},
              level_sizes=np.array([len(x) for x in index.levels], np.int64))
     return out.getvalue()
@@ -137,7 +140,8 @@ class Shard:
         self.path, self.dtype = f"{base}/{name}", np.dtype(f"<u{width}")
         with self.files.open_input_file(f"{self.path}.idx") as f:
             x = np.load(io.BytesIO(f.read()))
-            self.keys, self.offsets, self.prints, self.documents = (x[k] for k in ("keys", "offsets", "prints", "documents"))
+            self.keys, self.offsets, self.prints, self.documents, self.following = (
+                x[k] for k in ("keys", "offsets", "prints", "documents", "following"))
             self.index = KeyIndex([np.unpackbits(x[f"level{i}"], count=n).astype(np.int64) for i, n in enumerate(x["level_sizes"])])
 
     def get(self, key: int) -> list[np.ndarray]:
@@ -146,11 +150,12 @@ class Shard:
         slot = int(self.index.slots(one)[0])
         if slot < 0 or self.prints[slot] != _fingerprint(one)[0] or self.keys[self.documents[slot]] != key:
             return []
-        first = last = int(self.documents[slot])
-        while last < len(self.keys) and self.keys[last] == key:
-            last += 1
+        at, out = int(self.documents[slot]), []
         with self.files.open_input_file(f"{self.path}.ids") as f:
-            return [self._read(f, i, i + 1) for i in range(first, last)]
+            while at >= 0:
+                out.append(self._read(f, at, at + 1))
+                at = int(self.following[at])
+        return out
 
     def _read(self, f, first: int, last: int) -> np.ndarray:
         begin, end = (int(self.offsets[i]) * self.dtype.itemsize for i in (first, last))
@@ -168,9 +173,11 @@ class Shard:
                 first = last
 
 
-def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> list[dict]:
+def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, keep_order: bool = False) -> list[dict]:
     """Encode ``docs`` (doc_id: whole numbers, text) in ascending doc_id order; returns the shards in order.
 
+    With ``keep_order`` rows stay where they are, as a shuffled corpus needs it.
+
     Every document ends with ``end_id``; a null or empty text is that id alone. A null doc_id comes first.
     Rows with one doc_id stand together, ordered by a hash of the text. Other columns are ignored. An empty
     table gives no shards. ``folder`` must be reachable from every executor.
@@ -197,8 +204,9 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -
         yield pa.RecordBatch.from_pydict({"number": [TaskContext.get().partitionId()], "name": [name], "documents": [len(sizes)],
                                           "ids": [sum(sizes)], "width": [encoder.dtype.itemsize]})
 
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not keep_order:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     found = ordered.mapInArrow(run, "number long, name string, documents long, ids long, width long").collect()
     return [r.asDict() for r in sorted(found)]
 

@@ -129,3 +129,15 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, score double, worst_sentence string, sentence_score double")
+
+
+def drop_toxic(docs: DataFrame, weights: np.ndarray, cut: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (any columns beside text) that score below ``cut``."""
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(score(b.column(text), model.value)[0] < cut))
+
+    return docs.mapInArrow(run, docs.schema)

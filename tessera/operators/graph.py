@@ -9,6 +9,7 @@ checkpointed so lineage stays short, and a level limit guards the loop.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,26 +48,25 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def reachable(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000) -> DataFrame:
-    """Distinct (seed, node) reached by one or more edges; a seed appears only on a cycle."""
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Distinct (seed, node) reached by one or more edges, with the fewest hops; a seed appears only on a cycle."""
     checkpoint_dir(edges.sparkSession)
     frontier = (edges.select(F.col("src").alias("seed"), F.col("dst").alias("node"))
-                .join(seeds, "seed", "left_semi").distinct().checkpoint(eager=True))
+                .join(seeds, "seed", "left_semi").distinct().withColumn("hops", F.lit(1)).checkpoint(eager=True))
     levels = [frontier]
-    for _ in range(max_levels):
+    for hops in count(2):
         seen = _union_all(levels)
         nxt = (frontier.join(edges.select(F.col("src").alias("node"), F.col("dst").alias("__next")), "node")
                .select("seed", F.col("__next").alias("node")).distinct()
-               .join(seen, ["seed", "node"], "left_anti")
+               .join(seen, ["seed", "node"], "left_anti").withColumn("hops", F.lit(hops))
                .checkpoint(eager=True))
         if nxt.isEmpty():
             return _union_all(levels)
         levels.append(nxt)
         frontier = nxt
-    raise RuntimeError(f"traversal did not finish within {max_levels} levels")
 
 
-def shortest_paths(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For every seed and node it reaches: (seed, node, hops, path) with the fewest edges.
 
     Among equally short paths the one whose id list is smallest element by element
@@ -79,7 +79,7 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000
     levels = []
     visited = [start.select("seed", "node")]
     e = edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
-    for hops in range(1, max_levels + 1):
+    for hops in count(1):
         cand = (frontier.join(e, "node")
                 .select("seed", F.col("__next").alias("node"), F.concat("path", F.array("__next")).alias("path"))
                 .join(_union_all(visited), ["seed", "node"], "left_anti"))
@@ -90,14 +90,12 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000
         levels.append(nxt)
         visited.append(nxt.select("seed", "node"))
         frontier = nxt.select("seed", "path", "node")
-    else:
-        raise RuntimeError(f"traversal did not finish within {max_levels} levels")
     if not levels:
         return start.select("seed", "node", F.lit(0).alias("hops"), "path").filter(F.lit(False))
     return _union_all(levels).select("seed", "node", F.col("hops").cast("int"), "path")
 
 
-def pair_shortest_path(edges: DataFrame, source, target, max_levels: int = 100_000) -> DataFrame:
+def pair_shortest_path(edges: DataFrame, source, target) -> DataFrame:
     """One fewest-hop path from ``source`` to ``target``: (hops, path); no row when unconnected.
 
     Breadth-first from the source only, stopping at the level that reaches the target.
@@ -109,7 +107,7 @@ def pair_shortest_path(edges: DataFrame, source, target, max_levels: int = 100_0
     e = edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
     if source == target:
         return frontier.select(F.lit(0).alias("hops"), "path")
-    for hops in range(1, max_levels + 1):
+    for hops in count(1):
         nxt = (frontier.join(e, "node")
                .select(F.col("__next").alias("node"), F.concat("path", F.array("__next")).alias("path"))
                .join(_union_all(visited), "node", "left_anti")
@@ -122,25 +120,30 @@ def pair_shortest_path(edges: DataFrame, source, target, max_levels: int = 100_0
             return hit.select(F.lit(hops).cast("int").alias("hops"), "path")
         visited.append(nxt.select("node"))
         frontier = nxt
-    raise RuntimeError(f"traversal did not finish within {max_levels} levels")
 
 
-def longest_chain(edges: DataFrame, max_levels: int = 100_000) -> DataFrame:
-    """Longest chain of nodes each linked to the next, over links that go to a smaller id.
+def longest_chain(edges: DataFrame) -> DataFrame:
+    """Longest chain of nodes each linked to the next, over links that close no cycle.
 
-    Links to a smaller id form an acyclic graph. Round r keeps the nodes that start
+    A link to a smaller id always counts; one to a larger id counts unless its start can be
+    reached from its end. What counts forms an acyclic graph. Round r keeps the nodes that start
     a chain of exactly r links, each with its smallest such chain (element by
     element): it is the node followed by the smallest chain of r - 1 links among
     its successors kept in round r - 1. The level sets only shrink, so a round
     costs the surviving nodes' links, and the rounds stop after the longest
-    chain. Returns one row: start_id, links, chain (ties to the smaller start).
+    chain. Returns one row: start_id, links, chain (ties to the smaller chain); none without links.
     """
     checkpoint_dir(edges.sparkSession)
-    back = edges.filter(F.col("dst") < F.col("src")).select("src", "dst").distinct().checkpoint(eager=True)
+    edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    ahead = edges.filter(F.col("dst") > F.col("src"))
+    circular = reachable(edges, ahead.select(F.col("dst").alias("seed")).distinct()).select(
+        F.col("seed").alias("dst"), F.col("node").alias("src"))
+    back = edges.filter(F.col("dst") < F.col("src")).unionByName(
+        ahead.join(circular, ["src", "dst"], "left_anti")).checkpoint(eager=True)
     nodes = back.select(F.col("src").alias("node")).union(back.select(F.col("dst").alias("node"))).distinct()
     level = nodes.select("node", F.array("node").alias("chain")).checkpoint(eager=True)
     links = 0
-    for _ in range(max_levels):
+    while True:
         nxt = (back.join(level.select(F.col("node").alias("dst"), "chain"), "dst")
                .groupBy(F.col("src").alias("node"))
                .agg(F.min(F.concat(F.array("src"), "chain")).alias("chain"))
@@ -148,9 +151,7 @@ def longest_chain(edges: DataFrame, max_levels: int = 100_000) -> DataFrame:
         if nxt.isEmpty():
             break
         level, links = nxt, links + 1
-    else:
-        raise RuntimeError(f"chain search did not finish within {max_levels} levels")
-    top = level.orderBy(F.col("node").asc()).limit(1)
+    top = level.filter(F.lit(links > 0)).orderBy(F.col("node").asc()).limit(1)
     return top.select(F.col("node").alias("start_id"), F.lit(links).cast("int").alias("links"), "chain")
 
 

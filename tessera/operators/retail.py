@@ -266,7 +266,7 @@ def _prefix_before(df: DataFrame, key: str, order: str, values: dict, chunk: int
 
 
 def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
-                   max_rounds: int = 10_000, chunk: int = 1 << 16) -> DataFrame:
+                   chunk: int = 1 << 16) -> DataFrame:
     """Serve valid baskets one at a time in (received_ts, request_id) order, all or nothing.
 
     Returns request_id, accepted. The serial rule is evaluated in rounds: per
@@ -288,7 +288,7 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
     # kept as one checkpointed part per round.
     open_reqs = ordered.select("request_id").checkpoint(eager=True)
     accepted_parts, rejected_parts = [], []
-    for _ in range(max_rounds):
+    while True:
         if open_reqs.isEmpty():
             break
         undecided_lines = demand.join(open_reqs, "request_id", "left_semi") \
@@ -320,8 +320,6 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
         accepted_parts.append(decided.filter(F.col("accepted")).select("request_id"))
         rejected_parts.append(decided.filter(~F.col("accepted")).select("request_id"))
         open_reqs = decided.filter(F.col("accepted").isNull()).select("request_id").checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"admission did not settle within {max_rounds} rounds")
     out = [p.withColumn("accepted", F.lit(True)) for p in accepted_parts] + \
           [p.withColumn("accepted", F.lit(False)) for p in rejected_parts]
     if not out:

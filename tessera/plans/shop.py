@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import retail as R
-from tessera.session import checkpoint_dir, new_run_dir
+from tessera.session import checkpoint_dir, feed_dir, new_run_dir
 from tessera.sources.tables import append_rows, read_table, write_snapshot
 
 AS_OF = "2026-01-01"
@@ -213,7 +213,7 @@ def replenish_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot(R.replenish(inventory, plan), f"{out}/inventory")
 
 
-def cluster_inventory_by_ratio(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+def cluster_inventory_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory with its stock ratio, range-split and sorted by the ratio.
 
     Parquet min/max statistics per file and row group then let a filter such as
@@ -221,7 +221,7 @@ def cluster_inventory_by_ratio(spark: SparkSession, data_dir: str, files: int =
     """
     inventory = R.stock_ratio(read_table(spark, data_dir, "inventory"))
     out = new_run_dir(spark, "cluster_inventory_by_ratio")
-    laid = inventory.repartitionByRange(files, F.col("stock_ratio").asc_nulls_last()) \
+    laid = inventory.repartitionByRange(F.col("stock_ratio").asc_nulls_last()) \
         .sortWithinPartitions(F.col("stock_ratio").asc_nulls_last())
     return write_snapshot(laid, f"{out}/inventory_by_ratio")
 
@@ -274,17 +274,21 @@ def checkout_then_replenish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the request feed as a stream with its schema and keep one row per request_id."""
+    """Read the request feed as a stream with its schema and keep one row per request_id.
+
+    Progress is kept per feed: the next call takes only messages that came since.
+    """
     from tessera.streaming.checkout_stream import dedupe_to_table
-    out = new_run_dir(spark, "dedupe_request_replays")
-    return dedupe_to_table(spark, f"{data_dir.rstrip('/')}/purchase_requests.parquet", f"{out}/requests",
-                           f"{out}/_checkpoint")
+    feed = f"{data_dir.rstrip('/')}/purchase_requests.parquet"
+    out = feed_dir(spark, "dedupe_request_replays", feed)
+    return dedupe_to_table(spark, feed, f"{out}/requests", f"{out}/_checkpoint")
 
 
 def checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the request feed as a stream against a store in a fresh run folder."""
+    """Serve the request feed as a stream against the feed's own store, going on where the last call stopped."""
     from tessera.streaming.checkout_stream import checkout_stream as run
     shop = Shop.read(spark, data_dir)
-    out = new_run_dir(spark, "checkout_stream")
-    return run(spark, f"{data_dir.rstrip('/')}/purchase_requests.parquet", shop.customers, shop.products,
+    feed = f"{data_dir.rstrip('/')}/purchase_requests.parquet"
+    out = feed_dir(spark, "checkout_stream", feed)
+    return run(spark, feed, shop.customers, shop.products,
                shop.inventory, shop.orders, shop.orderlines, f"{out}/store", f"{out}/_checkpoint")

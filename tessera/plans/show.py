@@ -372,6 +372,25 @@ def reachable_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(F.col("seed").alias("episode_id"), F.col("node").alias("prerequisite_id"))
 
 
+def reachable_episodes_within(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prerequisites of every episode with the fewest links to each, so that a viewer can cut the list anywhere."""
+    g = ShowGraph(spark, data_dir)
+    return G.reachable(_link_edges(g), _episode_seeds(g)).select(
+        F.col("seed").alias("episode_id"), F.col("node").alias("prerequisite_id"), "hops")
+
+
+def watch_next_episodes(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """Every episode with itself (0 hops) and up to ``most`` that follow it in the chain."""
+    g = ShowGraph(spark, data_dir)
+    step = g.episodes.select(F.col("episode_id").alias("start_id"), F.lit(0).alias("hops"), "episode_id")
+    out = step
+    for _ in range(most):
+        step = step.join(g.next_links, "episode_id").select(
+            "start_id", (F.col("hops") + 1).alias("hops"), F.col("next_episode_id").alias("episode_id"))
+        out = out.unionByName(step)
+    return out.join(g.episodes.select("episode_id", "title"), "episode_id").select("start_id", "hops", "episode_id", "title")
+
+
 def shortest_reference_path(spark: SparkSession, data_dir: str) -> DataFrame:
     g = ShowGraph(spark, data_dir)
     sp = G.shortest_paths(_link_edges(g), _episode_seeds(g))
@@ -379,7 +398,7 @@ def shortest_reference_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_prerequisite_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest chain of episodes each referring back to an earlier one."""
+    """The longest chain of episodes each referring to the next, without links that lie on a cycle."""
     g = ShowGraph(spark, data_dir)
     return G.longest_chain(_link_edges(g))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -21,11 +22,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "tessera", shuffle_partitions: int | None = None,
                   driver_memory: str = "16g", extra_conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
@@ -75,3 +77,16 @@ def store_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one job's outputs."""
     return f"{store_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def feed_dir(spark: SparkSession, job: str, feed: str) -> str:
+    """The folder in which a job keeps its progress on one feed, the same in every session.
+
+    Spark gives each session a checkpoint folder of its own, so this one lies beside it, in the
+    folder that ``spark.checkpoint.dir`` names.
+    """
+    root = spark.conf.get("spark.tessera.store.dir", None)
+    if not root:
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = f"{shared.rstrip('/')}/store" if shared else store_dir(spark)
+    return f"{root}/{job}-{hashlib.sha256(feed.encode()).hexdigest()[:16]}"

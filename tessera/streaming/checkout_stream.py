@@ -1,9 +1,8 @@
 """The purchase request feed as a stream.
 
-``request_stream`` reads the feed with its declared schema and drops replayed
-copies of a message (same request_id) with bounded state: copies carry the same
-``received_ts``, so deduplication keyed on (request_id, received_ts) under a
-watermark forgets ids once the watermark has passed them.
+``request_stream`` reads the feed with its declared schema. Messages may arrive twice and
+any time late, so copies are found by their request_id among all requests taken before,
+never by a time limit.
 
 ``checkout_stream`` applies each micro-batch to a store with ``foreachBatch``.
 A basket spans several products, so no per-key state can admit it atomically;
@@ -34,9 +33,8 @@ REQUEST_SCHEMA = T.StructType([
 COMMIT_MARKER = "_BATCH_COMMITTED"
 
 
-def request_stream(spark: SparkSession, path: str, max_lateness: str = "72 hours",
-                   files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of distinct requests from Parquet files under ``path``."""
+def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming DataFrame of all messages from Parquet files under ``path``."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -45,21 +43,34 @@ def request_stream(spark: SparkSession, path: str, max_lateness: str = "72 hours
         # a table kept as one file: watch its folder, restricted to that file name
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
-    raw = reader.parquet(path)
-    # watermarks need a zoned timestamp; the feed's clock is read as UTC
-    timed = raw.withColumn("__event_ts", F.to_utc_timestamp(F.col("received_ts").cast("timestamp"), "UTC"))
-    return (timed.withWatermark("__event_ts", max_lateness)
-            .dropDuplicates(["request_id", "__event_ts"])
-            .drop("__event_ts"))
-
-
-def dedupe_to_table(spark: SparkSession, path: str, out: str, checkpoint: str) -> DataFrame:
-    """Run the deduplicating stream until the input is drained; returns the table it wrote."""
-    query = (request_stream(spark, path).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    return reader.parquet(path)
+
+
+def dedupe_to_table(spark: SparkSession, path: str, out: str, checkpoint: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """Write each request once until the input is drained; returns the table, with those of earlier runs.
+
+    A batch has a folder of its own, which a repeated batch overwrites.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["request_id"])
+        if _exists(batch.sparkSession, out):
+            taken = _batches(batch.sparkSession, out, REQUEST_SCHEMA).filter(F.col("batch") < batch_id)
+            fresh = fresh.join(taken.select("request_id"), "request_id", "left_anti")
+        fresh.select(*REQUEST_SCHEMA.names).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    query = (request_stream(spark, path, files_per_batch).writeStream.foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(REQUEST_SCHEMA).parquet(out)
+    if not _exists(spark, out):
+        return spark.createDataFrame([], REQUEST_SCHEMA)
+    return _batches(spark, out, REQUEST_SCHEMA).select(*REQUEST_SCHEMA.names)
+
+
+def _batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table with one folder per batch, and the batch number as a column."""
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])) if schema else spark.read
+    return reader.parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -81,9 +92,10 @@ def _touch(spark: SparkSession, path: str) -> None:
 class StoreWriter:
     """foreachBatch handler keeping a store of snapshots under ``store``.
 
-    Layout: ``{store}/batch={n}/{inventory,orders,orderlines,cust_hist,outcome,rejected}``
-    plus a commit marker per batch; ``{store}/base`` holds the opening inventory,
-    orders and orderlines. The current inventory is that of the last committed batch.
+    Layout: ``{store}/{inventory,orders,orderlines,cust_hist,outcome,rejected}/batch={n}``
+    plus a commit marker per batch in ``{store}/committed``; ``{store}/base`` holds the opening
+    inventory, orders and orderlines. The current inventory is that of the last committed batch.
+    Plans stay as small as for the second batch, however many there were.
     """
 
     def __init__(self, store: str, customers: DataFrame, products: DataFrame, mode: str = "compound",
@@ -94,42 +106,33 @@ class StoreWriter:
         self.mode = mode
         self.as_of = as_of
 
-    def committed(self, spark: SparkSession) -> list[int]:
-        fs, root = _fs(spark, self.store)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and _exists(spark, f"{self.store}/{name}/{COMMIT_MARKER}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _append_only(self, spark: SparkSession, name: str, batches: list[int]) -> DataFrame:
-        base = spark.read.parquet(f"{self.store}/base/{name}")
-        for b in batches:
-            base = base.unionByName(spark.read.parquet(f"{self.store}/batch={b}/{name}"))
-        return base
+    def last_committed(self, spark: SparkSession) -> int:
+        """Number of the last committed batch, or -1."""
+        fs, root = _fs(spark, f"{self.store}/committed")
+        return max((int(f.getPath().getName()) for f in fs.listStatus(root)), default=-1) if fs.exists(root) else -1
+
+    def table(self, spark: SparkSession, name: str, last: int) -> DataFrame:
+        """Rows that batches up to ``last`` wrote."""
+        return _batches(spark, f"{self.store}/{name}").filter(F.col("batch") <= last).drop("batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{self.store}/batch={batch_id}"
-        if _exists(spark, f"{target}/{COMMIT_MARKER}"):
+        last = self.last_committed(spark)
+        if batch_id <= last:
             return
-        done = [b for b in self.committed(spark) if b < batch_id]
-        inventory = spark.read.parquet(f"{self.store}/batch={done[-1]}/inventory" if done
-                                       else f"{self.store}/base/inventory")
-        orders = self._append_only(spark, "orders", done)
-        orderlines = self._append_only(spark, "orderlines", done)
-        served = [spark.read.parquet(f"{self.store}/batch={b}/outcome").select("request_id") for b in done]
+        inventory, orders, orderlines = (spark.read.parquet(f"{self.store}/base/{t}")
+                                         for t in ("inventory", "orders", "orderlines"))
         fresh = batch
-        for s in served:
-            fresh = fresh.join(s, "request_id", "left_anti")
+        if last >= 0:
+            inventory = spark.read.parquet(f"{self.store}/inventory/batch={last}")
+            orders = orders.unionByName(self.table(spark, "orders", last))
+            orderlines = orderlines.unionByName(self.table(spark, "orderlines", last))
+            fresh = batch.join(self.table(spark, "outcome", last).select("request_id"), "request_id", "left_anti")
         result = R.checkout(self.customers, self.products, inventory, orders, orderlines, fresh,
                             self.as_of, self.mode)
         for name, df in result.items():
-            df.write.mode("overwrite").parquet(f"{target}/{name}")
-        _touch(spark, f"{target}/{COMMIT_MARKER}")
+            df.write.mode("overwrite").parquet(f"{self.store}/{name}/batch={batch_id}")
+        _touch(spark, f"{self.store}/committed/{batch_id}")
 
 
 def checkout_stream(spark: SparkSession, feed_path: str, customers: DataFrame, products: DataFrame,
@@ -147,11 +150,8 @@ def checkout_stream(spark: SparkSession, feed_path: str, customers: DataFrame, p
              .foreachBatch(writer).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    batches = writer.committed(spark)
-    if not batches:
+    last = writer.last_committed(spark)
+    if last < 0:
         return spark.createDataFrame([], "request_id bigint, status string, reason string, orderid bigint, "
                                      "netamount decimal(12,2), tax decimal(12,2), totalamount decimal(12,2)")
-    out = spark.read.parquet(f"{store}/batch={batches[0]}/outcome")
-    for b in batches[1:]:
-        out = out.unionByName(spark.read.parquet(f"{store}/batch={b}/outcome"))
-    return out
+    return writer.table(spark, "outcome", last)

@@ -174,3 +174,18 @@ def test_longest_chain_prefers_smaller_start_and_list(spark):
     e = _edges(spark, [(3, 1), (3, 2), (2, 1), (5, 3), (6, 4), (4, 2), (7, 9)])
     row = G.longest_chain(e).collect()[0]
     assert (row.start_id, row.links, list(row.chain)) == (5, 3, [5, 3, 2, 1])
+
+
+def test_longest_chain_takes_forward_links_outside_cycles(spark):
+    links = [(1, 5), (5, 4), (4, 3)]
+    for more in ([], [(3, 5)], [(2, 2)]):
+        e = spark.createDataFrame(links + more, "src bigint, dst bigint")
+        assert [tuple(r) for r in G.longest_chain(e).collect()] == [(1, 3, [1, 5, 4, 3])]
+    assert G.longest_chain(e.filter("src = 2")).collect() == []
+
+
+def test_reachable_counts_the_fewest_hops(spark):
+    e = spark.createDataFrame([(5, 3), (3, 1), (5, 1), (1, 3)], "src bigint, dst bigint")
+    seeds = spark.createDataFrame([(1,), (3,), (5,)], "seed bigint")
+    assert {tuple(r) for r in G.reachable(e, seeds).select("seed", "node", "hops").collect()} == {
+        (5, 3, 1), (5, 1, 1), (3, 1, 1), (3, 3, 2), (1, 3, 1), (1, 1, 2)}

@@ -60,10 +60,29 @@ def test_checkout_stream_over_several_batches_serves_each_request_once(spark, sf
     ids = [r.request_id for r in rows]
     assert len(ids) == len(set(ids)) == reqs.select("request_id").distinct().count()
     store = os.path.join(folder, "store")
-    batches = sorted(d for d in os.listdir(store) if d.startswith("batch="))
+    batches = sorted(d for d in os.listdir(os.path.join(store, "inventory")) if d.startswith("batch="))
     assert len(batches) >= 2
-    last = spark.read.parquet(os.path.join(store, batches[-1], "inventory"))
+    last = spark.read.parquet(os.path.join(store, "inventory", batches[-1]))
     opening = {r.prod_id: r.quan_in_stock for r in shop.inventory.collect()}
     for r in last.collect():
         if opening[r.prod_id] >= 0:
             assert r.quan_in_stock >= 0
+
+
+def test_requests_of_any_age_are_taken(spark, sf0001):
+    shop = Shop.read(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="late-")
+    feed = os.path.join(folder, "feed")
+    reqs = shop.requests
+    dedupe = lambda: dedupe_to_table(spark, os.path.join(feed, "*"), os.path.join(folder, "out"), os.path.join(folder, "c1"))
+    serve = lambda: checkout_stream(spark, os.path.join(feed, "*"), shop.customers, shop.products, shop.inventory,
+                                    shop.orders, shop.orderlines, os.path.join(folder, "store"), os.path.join(folder, "c2"))
+    # the newer requests are served first; weeks older ones arrive after a stop
+    reqs.filter("received_ts >= '2026-01-20'").write.parquet(os.path.join(feed, "new"))
+    dedupe()
+    serve()
+    reqs.filter("received_ts < '2026-01-10'").write.parquet(os.path.join(feed, "old"))
+    want = sorted(r[0] for r in reqs.filter("received_ts >= '2026-01-20' or received_ts < '2026-01-10'")
+                  .select("request_id").distinct().collect())
+    for table in (dedupe(), serve()):
+        assert sorted(r.request_id for r in table.select("request_id").collect()) == want

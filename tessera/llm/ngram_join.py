@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, local_roots
+from tessera.llm.filters import bit_table, codes, may_contain, shared_keys
 from tessera.llm.texts import SPACE, Words, mix, words
 from tessera.session import new_run_dir
 from tessera.sources.tables import write_snapshot
@@ -83,65 +84,18 @@ def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
-def _likely(docs: DataFrame, n: int, percent: int, parts: int) -> DataFrame:
-    """(set_id) of sets with enough n-grams in common with others to have a partner at all."""
-    def extra(size: np.ndarray) -> np.ndarray:
-        return 1 + size // 10
+def _extra(size: np.ndarray) -> np.ndarray:
+    """By how many n-grams the first, coarse prefix is longer; as many of it must be shared."""
+    return size // 10
 
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for w in words(b.column(0), SPACE, lower=True):
-                row, value = ngram_sets(w, n)
-                size, ids = _set_ids(row, value, w.last - w.first)
-                key = mix(value ^ np.uint64(0x9FB21C651E98DF25))
-                head = _heads(row, key, size - _least_shared(size, percent) + extra(size))
-                key, owner = key[head], row[head]
-                # of the sets of this batch that share an n-gram, all are credited here and one is passed on
-                order = np.lexsort((ids[owner], key))
-                key, owner = key[order], owner[order]
-                new = np.r_[True, (np.diff(ids[owner]) != 0) | (key[1:] != key[:-1])] if len(key) else key.astype(bool)
-                key, owner = key[new], owner[new]
-                first = np.r_[True, key[1:] != key[:-1]] if len(key) else new
-                shared = ~first | np.r_[~first[1:], False] if len(key) else new
-                credit = np.bincount(owner[shared], minlength=len(size)).astype(np.int32)
-                need = extra(_least_shared(size, percent)).astype(np.int32)
-                some = np.flatnonzero(credit)
-                rows = [(int(ids[0] % parts) if len(ids) else 0, b"", b"", ids[some].tobytes(), credit[some].tobytes(), need[some].tobytes())] if len(some) else []
-                key, owner = key[first], owner[first]
-                for part, (low, who) in _deal((mix(key) % np.uint64(parts)).astype(np.int64), key.astype(np.uint32), owner.astype(np.uint32)):
-                    who, back = np.unique(np.frombuffer(who, np.uint32), return_inverse=True)
-                    small = back.astype(np.uint16 if len(who) <= 1 << 16 else np.uint32)
-                    rows.append((part, low, small.tobytes(), ids[who].tobytes(), np.zeros(len(who), np.int32).tobytes(), need[who].tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "keys", "owners", "ids", "credit", "need"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_part: dict = {}
-        for b in batches:
-            for r in zip(*(c.to_pylist() for c in b.columns)):
-                by_part.setdefault(r[0], []).append(r[1:])
-        for rows in by_part.values():
-            keys = np.concatenate([np.frombuffer(r[0], np.uint32) for r in rows])
-            ids = [np.frombuffer(r[2], np.int64) for r in rows]
-            credit, need = (np.concatenate([np.frombuffer(r[i], np.int32) for r in rows]) for i in (3, 4))
-            start = np.cumsum([0, *map(len, ids)])
-            owner = np.concatenate([np.frombuffer(r[1], np.uint16 if len(i) <= 1 << 16 else np.uint32).astype(np.int64) + s if r[0] else np.zeros(0, np.int64)
-                                    for r, i, s in zip(rows, ids, start)])
-            distinct, number = np.unique(np.concatenate(ids), return_inverse=True)
-            total = np.bincount(number, credit, len(distinct))
-            wanted = np.zeros(len(distinct), np.int32)
-            wanted[number] = need
-            pairs = np.unique(keys.astype(np.uint64) << np.uint64(32) | number[owner].astype(np.uint64))
-            key, who = pairs >> np.uint64(32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            same = key[1:] == key[:-1]
-            shared = np.r_[same, False] | np.r_[False, same] if len(key) else same
-            total += np.bincount(who[shared], minlength=len(distinct))
-            some = total > 0
-            yield pa.RecordBatch.from_pydict({"set_id": distinct[some], "shared": total[some].astype(np.int64), "need": wanted[some]})
-
-    return (docs.select("text").mapInArrow(heads, "part long, keys binary, owners binary, ids binary, credit binary, need binary")
-            .repartition("part").mapInArrow(count, "set_id long, shared long, need int")
-            .groupBy("set_id").agg(F.sum("shared").alias("shared"), F.max("need").alias("need")).filter("shared >= need").select("set_id"))
+
+def _coarse_prefix(row: np.ndarray, value: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    return _heads(row, mix(value ^ np.uint64(0x9FB21C651E98DF25)), size - _least_shared(size, percent) + 1 + _extra(size))
+
+
+def _speaks(table: np.ndarray, ids: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether rows may be the first document of their class."""
+    return may_contain(table, ids ^ mix(docs.astype(np.uint64)).view(np.int64))
 
 
 def _rarity(sets: DataFrame) -> np.ndarray:
@@ -171,8 +125,23 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def _meetings(sets: DataFrame, rarity, percent: int, order: int, parts: int) -> DataFrame:
+def _meetings(sets: DataFrame, groups: DataFrame | None, rarity, percent: int, order: int, parts: int) -> DataFrame:
     """Edges (u, v) that connect all sets of a group which share an n-gram in this order's prefixes."""
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(0, len(b), 500):
+                x = b.slice(i, 500)
+                lists = [np.frombuffer(v, np.uint64) for v in x.column(1).to_pylist()]
+                size = np.array([len(v) for v in lists])
+                row, value = np.repeat(np.arange(len(lists)), size), np.concatenate(lists)
+                tie = mix(value ^ np.uint64(0xD6E8FEB86659FD93 * (order + 1) % (1 << 64)))
+                level = rarity.value[(value % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64)
+                length = size - _least_shared(size, percent) + 1
+                head = value[_heads(row, level << np.uint64(56) | tie >> np.uint64(8), length)]
+                end = np.cumsum(length)
+                yield pa.RecordBatch.from_arrays([x.column(0), pa.array(
+                    [head[z - n:z].tobytes() for z, n in zip(end, length)], pa.binary())], ["set_id", "prefix"])
+
     def edges(key: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per key the smallest set, and an edge from every other one to it."""
         at = np.lexsort((who, key))
@@ -189,16 +158,12 @@ def _meetings(sets: DataFrame, rarity, percent: int, order: int, parts: int) ->
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lists = [np.frombuffer(x, np.uint64) for x in b.column(1).to_pylist()]
-            if not lists:
+            size = np.array([len(x) // 8 for x in b.column(1).to_pylist()], np.int64)
+            value = np.frombuffer(b"".join(b.column(1).to_pylist()), np.uint64)
+            ids, group = (np.repeat(b.column(i).to_numpy(), size) for i in (0, 2))
+            if not len(value):
                 continue
-            size = np.array([len(x) for x in lists])
-            row, value = np.repeat(np.arange(len(lists)), size), np.concatenate(lists)
-            ids, group = (b.column(i).to_numpy() for i in (0, 2))
-            tie = mix(value ^ np.uint64(0xD6E8FEB86659FD93 * (order + 1) % (1 << 64)))
-            level = rarity.value[(value % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64)
-            head = _heads(row, level << np.uint64(56) | tie >> np.uint64(8), size - _least_shared(size, percent) + 1)
-            key, least, u, v = edges(mix(value[head] ^ mix(group[row[head]].astype(np.uint64))), ids[row[head]])
+            key, least, u, v = edges(mix(value ^ mix(group.astype(np.uint64))), ids)
             links = forest(u, v)
             rows = [(0, b"", b"", links["u"].to_numpy().tobytes(), links["v"].to_numpy().tobytes())] if len(links) else []
             rows += [(part, k, w, b"", b"") for part, (k, w) in _deal((mix(key) % np.uint64(parts)).astype(np.int64), key, least)]
@@ -211,7 +176,9 @@ def _meetings(sets: DataFrame, rarity, percent: int, order: int, parts: int) ->
             _, _, a, b = edges(key, who)
             yield forest(np.r_[a, u], np.r_[b, v])
 
-    return (sets.select("set_id", "ngrams", "group").mapInArrow(heads, "part long, keys binary, sets binary, u binary, v binary")
+    found = sets.select("set_id", "ngrams").mapInArrow(prefixes, "set_id long, prefix binary")
+    found = found.join(groups, "set_id") if groups else found.withColumn("group", F.lit(0).cast("long"))
+    return (found.select("set_id", "prefix", "group").mapInArrow(heads, "part long, keys binary, sets binary, u binary, v binary")
             .repartition("part").mapInArrow(meet, "u long, v long"))
 
 
@@ -240,10 +207,12 @@ def links_within(ids: np.ndarray, side: np.ndarray, lists: list[np.ndarray], per
     return ids[other], ids[root[other]]
 
 
-def _links(sets: DataFrame, percent: int, parts: int) -> DataFrame:
+def _links(sets: DataFrame, groups: DataFrame, percent: int, parts: int) -> DataFrame:
     """Edges that connect all linked sets of each group."""
-    blocks = sets.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    dealt = (sets.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    placed = groups.join(blocks, "group").select("set_id", "group", "blocks")
+    dealt = (sets.join(placed, "set_id").dropDuplicates(["set_id"])
+             .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      (F.col("block") > F.col("other")).cast("int").alias("side"), "set_id", "ngrams")
@@ -267,8 +236,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Rows are linked if their sets of ``n``-word n-grams (A-Z lower-cased; a shorter text counts as one
     n-gram) have at least ``percent`` percent of their union in common; component_id is the smallest
-    doc_id that links lead to. A text without words, or null, is linked with nothing. Null ids are
-    never the smallest unless alone. Other columns are ignored; an empty table gives no rows.
+    doc_id that links lead to. A text without words, or null, is linked with nothing. A row with
+    a null id joins only rows with the same set. Other columns are ignored; an empty table gives no rows.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "similar-groups")
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -281,27 +250,48 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(w.first, w.last - w.first), pa.array(size), pa.array(ids)],
                                                  ["doc_id", "n_shingles", "set_id"])
 
+    def speaking(b: pa.RecordBatch) -> Iterator[tuple]:
+        """Sets of the rows that speak for their class: owner ids, their documents, row, n-gram, sizes."""
+        for w in words(b.column(1), SPACE, lower=True):
+            row, value = ngram_sets(w, n)
+            size, ids = _set_ids(row, value, w.last - w.first)
+            own = b.column(0).slice(w.first, w.last - w.first)
+            right = (size > 0) & own.is_valid().to_numpy(zero_copy_only=False)
+            right &= _speaks(speakers.value, ids, own.fill_null(0).to_numpy())
+            keep = right[row]
+            yield ids, row[keep], value[keep], np.where(right, size, 0)
+
+    def prefixes(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for ids, row, value, size in speaking(b):
+            head = _coarse_prefix(row, value, size, percent)
+            yield value[head], ids[row[head]]
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for w in words(b.column(0), SPACE, lower=True):
-                row, value = ngram_sets(w, n)
-                size, ids = _set_ids(row, value, w.last - w.first)
-                lists = np.split(value, np.cumsum(size)[:-1])
-                right = np.flatnonzero(ids == b.column(1).to_numpy()[w.first:w.last])
-                yield pa.RecordBatch.from_pydict({"set_id": ids[right], "ngrams": pa.array([lists[i].tobytes() for i in right], pa.binary())})
+            for ids, row, value, size in speaking(b):
+                head = _coarse_prefix(row, value, size, percent)
+                met = np.bincount(row[head][may_contain(shared.value, codes(value[head], parts))], minlength=len(size))
+                likely = np.flatnonzero((size > 0) & (met > _extra(_least_shared(size, percent))))
+                end = np.cumsum(size)
+                yield pa.RecordBatch.from_pydict({"set_id": ids[likely], "ngrams": pa.array(
+                    [value[end[i] - size[i]:end[i]].tobytes() for i in likely], pa.binary())})
 
     every = write_snapshot(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), f"{folder}/documents")
-    likely = _likely(docs, n, percent, parts)
-    speakers = (every.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                .join(likely, "set_id"))
-    sets = write_snapshot(docs.join(speakers, "doc_id").select("text", "set_id").mapInArrow(pick, "set_id long, ngrams binary")
-                          .dropDuplicates(["set_id"]), f"{folder}/sets")
+    first = every.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+
+    def voices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(b.column(0).to_numpy() ^ mix(b.column(1).to_numpy().astype(np.uint64)).view(np.int64))], ["v"])
+
+    speakers = spark.sparkContext.broadcast(bit_table(write_snapshot(first.mapInArrow(voices, "v long"), f"{folder}/speakers")))
+    shared = spark.sparkContext.broadcast(shared_keys(docs, prefixes, parts))
+    sets = write_snapshot(docs.mapInArrow(pick, "set_id long, ngrams binary"), f"{folder}/sets")
     rarity = spark.sparkContext.broadcast(_rarity(sets))
-    grouped = sets.withColumn("group", F.lit(0).cast("long"))
+    groups = None
     for order in range(ORDERS):
-        roots = components(_meetings(grouped, rarity, percent, order, parts))
-        grouped = sets.join(roots.select(F.col("node").alias("set_id"), F.col("root").alias("group")), "set_id")
-    roots = components(_links(grouped, percent, parts))
+        roots = components(_meetings(sets, groups, rarity, percent, order, parts))
+        groups = roots.select(F.col("node").alias("set_id"), F.col("root").alias("group"))
+    roots = components(_links(sets, groups, percent, parts))
     placed = (every.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.filters import bit_table, codes, may_contain, shared_keys
 from tessera.llm.texts import SPACE, Words, mix, words
 from tessera.session import new_run_dir
 from tessera.sources.tables import write_snapshot
@@ -70,52 +71,6 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     yield from rows.values()
 
 
-def _shared_marks(rows: DataFrame, window: int, parts: int) -> DataFrame:
-    """(row_id, marks): the marks of each row that other rows have, too."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for w in words(b.column(1), SPACE):
-                ids = b.column(0).to_numpy()[w.first:w.last]
-                at, mark = _marks(w, window)
-                row = w.row[at]
-                new = np.r_[True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])] if len(mark) else mark.astype(bool)
-                mark, row = mark[new], row[new]
-                order = np.lexsort((row, mark))
-                mark, row = mark[order], row[order]
-                new = np.r_[True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])] if len(mark) else mark.astype(bool)
-                mark, row = mark[new], row[new]
-                first = np.r_[True, mark[1:] != mark[:-1]] if len(mark) else new
-                shared = ~first | np.r_[~first[1:], False] if len(mark) else first
-                out = [(-1 - int(r) % parts, b"", b"", ids[r:r + 1].tobytes(), m.tobytes()) for r, m in _cut(row[shared], mark[shared])]
-                mark, row = mark[first], row[first]
-                for part, m, r in _cut((mix(mark) % np.uint64(parts)).astype(np.int64), mark, row):
-                    who, back = np.unique(r, return_inverse=True)
-                    out.append((part, m.tobytes(), back.astype(np.uint16 if len(who) <= 1 << 16 else np.uint32).tobytes(), ids[who].tobytes(), b""))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["part", "marks", "owners", "ids", "known"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows_ in _by_part(batches):
-            known = [(r[2], r[3]) for r in rows_ if r[3]]
-            rows_ = [r for r in rows_ if not r[3]]
-            found = [(int(np.frombuffer(i, np.int64)[0]), m) for i, m in known]
-            if rows_:
-                ids = [np.frombuffer(r[2], np.int64) for r in rows_]
-                mark = np.concatenate([np.frombuffer(r[0], np.uint64) for r in rows_])
-                owner = np.concatenate([i[np.frombuffer(r[1], np.uint16 if len(i) <= 1 << 16 else np.uint32)] for r, i in zip(rows_, ids)])
-                order = np.argsort(mark, kind="stable")
-                mark, owner = mark[order], owner[order]
-                same = mark[1:] == mark[:-1]
-                twice = np.r_[same, False] | np.r_[False, same]
-                found += [(i, m.tobytes()) for i, m in _cut(owner[twice], mark[twice])]
-            if found:
-                i, m = zip(*found)
-                yield pa.RecordBatch.from_pydict({"row_id": pa.array(i, pa.int64()), "marks": pa.array(m, pa.binary())})
-
-    return (rows.select("row_id", "text").mapInArrow(send, "part long, marks binary, owners binary, ids binary, known binary")
-            .repartition("part").mapInArrow(meet, "row_id long, marks binary"))
-
-
 def _prefix_counts(rows: DataFrame) -> np.ndarray:
     """Suffixes per slot for each prefix length: a table of fixed size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +106,13 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
     spark = rows.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = spark.sparkContext.broadcast(_prefix_counts(rows))
-    shared = _shared_marks(rows, window, parts).groupBy("row_id").agg(F.collect_list("marks").alias("marks"))
+
+    def marks(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for w in words(b.column(0), SPACE):
+            at, mark = _marks(w, window)
+            yield mark, w.row[at]
+
+    shared = spark.sparkContext.broadcast(shared_keys(rows.select("text"), marks, parts))
 
     def groups(w: Words, at: np.ndarray, value: np.ndarray) -> np.ndarray:
         """The hash of each suffix's prefix, as long as its frequency asks for."""
@@ -171,11 +132,7 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
                 ids, doc = all_ids[w.first:w.last], docs[w.first:w.last]
                 at, mark = _marks(w, window)
                 value, row = w.windows(window)[1], w.row[at]
-                bounds = np.searchsorted(row, np.arange(w.last - w.first + 1))
-                keep = np.zeros(len(at), bool)
-                for i, lists in enumerate(b.column(3).slice(w.first, w.last - w.first).to_pylist()):
-                    a, z = bounds[i], bounds[i + 1]
-                    keep[a:z] = np.isin(mark[a:z], np.frombuffer(b"".join(lists), np.uint64))
+                keep = may_contain(shared.value, codes(mark, parts))
                 at, value, row = at[keep], value[keep], row[keep]
                 place = (at - np.searchsorted(w.row, row)).astype(np.int32)
                 order = np.lexsort((doc[row], value))
@@ -209,7 +166,7 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
                 i, p = zip(*found)
                 yield pa.RecordBatch.from_pydict({"row_id": pa.array(i, pa.int64()), "starts": pa.array(p, pa.binary())})
 
-    return (rows.join(shared, "row_id").select("row_id", "doc_id", "text", "marks")
+    return (rows.select("row_id", "doc_id", "text")
             .mapInArrow(send, "part long, suffixes binary, owners binary, places binary, ids binary, docs binary")
             .repartition("part").mapInArrow(subtree, "row_id long, starts binary"))
 
@@ -224,24 +181,43 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     starts = write_snapshot(repeated_windows(rows, window), new_run_dir(docs.sparkSession, "repeats"))
+    touched = docs.sparkSession.sparkContext.broadcast(bit_table(starts.select("row_id")))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only rows that lose something need to meet their repeats."""
+        for b in batches:
+            yield b.filter(pa.array(may_contain(touched.value, b.column(0).to_numpy())))
+
     starts = starts.groupBy("row_id").agg(F.collect_list("starts").alias("starts"))
 
+    def trim(doc_ids: pa.Array, texts: pa.Array, starts: pa.Array) -> pa.RecordBatch:
+        n, removed, kept = [], [], []
+        for text, lists in zip(texts, starts):
+            parts = (text.as_py() or "").encode().split()
+            n.append(len(parts))
+            if lists.is_valid:
+                cover = np.zeros(len(parts) + 1, np.int64)
+                at = np.unique(np.frombuffer(b"".join(lists.as_py()), np.int32))
+                cover[at] += 1
+                cover[at + window] -= 1
+                parts = [parts[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
+            removed.append(n[-1] - len(parts))
+            kept.append(b" ".join(parts).decode())
+        return pa.RecordBatch.from_arrays([doc_ids, pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                                          ["doc_id", "n_words", "n_removed", "kept"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            n, removed, kept = [], [], []
-            for text, lists in zip(b.column(1), b.column(2)):
-                parts = (text.as_py() or "").encode().split()
-                n.append(len(parts))
-                if lists.is_valid:
-                    cover = np.zeros(len(parts) + 1, np.int64)
-                    at = np.unique(np.frombuffer(b"".join(lists.as_py()), np.int32))
-                    cover[at] += 1
-                    cover[at + window] -= 1
-                    parts = [parts[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
-                removed.append(n[-1] - len(parts))
-                kept.append(b" ".join(parts).decode())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             ["doc_id", "n_words", "n_removed", "kept"])
-
-    return (rows.join(starts, "row_id", "left").select("doc_id", "text", "starts")
-            .mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string"))
+            for i in range(0, len(b), 1000):
+                yield trim(*b.slice(i, 1000).columns)
+
+    def run_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            b = b.filter(pa.array(~may_contain(touched.value, b.column(0).to_numpy())))
+            for i in range(0, len(b), 1000):
+                x = b.slice(i, 1000)
+                yield trim(x.column(1), x.column(2), pa.nulls(len(x)))
+
+    columns = "doc_id long, n_words long, n_removed long, kept string"
+    some = rows.mapInArrow(pick, "row_id long, doc_id long, text string").join(starts, "row_id", "left")
+    return some.select("doc_id", "text", "starts").mapInArrow(run, columns).union(rows.mapInArrow(run_whole, columns))

@@ -40,10 +40,12 @@ def _slots(w: Words) -> np.ndarray:
 
 def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, least_docs: int = 5, decay: float = 1e-4) -> np.ndarray:
     """Weights of the word slots, the bias last."""
-    slots, sentence_of, row_of, n_sentences = [], [], [], 0
+    slots, sentence_of, row_of, n_sentences, in_docs = [], [], [], 0, np.zeros(SLOTS, np.int64)
     for w in words(texts, SIGNS, lower=True):
         first, rows = _sentences(w)
-        slots.append(_slots(w).ravel())
+        own = _slots(w)
+        in_docs += np.bincount(np.unique(own * (w.last - w.first) + w.row[:, None]) // (w.last - w.first), minlength=SLOTS)
+        slots.append(own.ravel())
         sentence_of.append(np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(w.hash)]) * (1 + len(STEMS)))
                            + n_sentences)
         row_of.append(rows + w.first)
@@ -53,13 +55,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, least_docs: int =
     if not n_sentences or not 0 < toxic.sum() < len(toxic):
         weights[-1] = 5 if len(toxic) and toxic.all() else -5
         return weights.astype(np.float32)
-    slots, sentence_of, row_of = map(np.concatenate, (slots, sentence_of, row_of))
     # words of too few documents can only be learnt by heart
-    pairs = np.unique(slots * len(toxic) + row_of[sentence_of])
-    common = np.bincount(pairs // len(toxic), minlength=SLOTS) >= least_docs
-    keep = common[slots]
-    slots, sentence_of = slots[keep], sentence_of[keep]
-    used, slots = np.unique(slots, return_inverse=True)
+    for i, x in enumerate(slots):
+        keep = in_docs[x] >= least_docs
+        slots[i], sentence_of[i] = x[keep], sentence_of[i][keep]
+    slots, sentence_of, row_of = map(np.concatenate, (slots, sentence_of, row_of))
+    used = np.flatnonzero(in_docs >= least_docs)
+    number = np.zeros(SLOTS, np.int64)
+    number[used] = np.arange(len(used))
+    slots = number[slots]
     value, bias = np.zeros(len(used)), -5.0
     moments, step = np.zeros((2, len(used) + 1)), 0.1
     for t in range(1, epochs + 1):
@@ -95,7 +99,7 @@ def score(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, list, np.nd
     return total, worst, most
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 14_000, seed: int = 0) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, seed: int = 0) -> np.ndarray:
     """Fit on up to ``sample`` labelled documents: ``labels`` needs doc_id and toxic (0/1; null is left out)."""
     chosen = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample))

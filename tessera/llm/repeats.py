@@ -58,7 +58,7 @@ def _marks(w: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _cut(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     order = np.argsort(part, kind="stable")
     part = part[order]
-    cuts = np.flatnonzero(np.r_[True, np.diff(part) > 0]) if len(part) else part
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
     for a, b in zip(cuts, np.r_[cuts[1:], len(part)]):
         yield int(part[a]), *(c[order[a:b]] for c in columns)
 
@@ -100,7 +100,7 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
     """(row_id, starts): windows of each row that also start in a row with a smaller doc_id.
 
     ``rows`` has row_id (equal rows only may share one), doc_id and text; starts are word numbers as packed
-    int32, possibly in several rows per row_id. ``group_size`` is the number of suffixes up to which a
+    int32, in one row per row_id. ``group_size`` is the number of suffixes up to which a
     prefix isn't made longer.
     """
     spark = rows.sparkSession
@@ -151,8 +151,10 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
 
     def subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows_ in _by_part(batches):
-            found = [(int(np.frombuffer(r[3], np.int64)[0]), r[2]) for r in rows_ if not r[4]]
+            known = [(r[3], r[2]) for r in rows_ if not r[4]]
             rows_ = [r for r in rows_ if r[4]]
+            late_ids = [np.repeat(np.frombuffer(i, np.int64), len(p) // 4) for i, p in known]
+            late_places = [np.frombuffer(p, np.int32) for _, p in known]
             if rows_:
                 owners = [np.frombuffer(r[1], np.uint16 if len(r[3]) <= 8 << 16 else np.uint32) for r in rows_]
                 value, place = (np.frombuffer(b"".join(r[i] for r in rows_), t) for i, t in ((0, np.uint64), (2, np.int32)))
@@ -161,14 +163,27 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
                 value, place, ids, doc = value[order], place[order], ids[order], doc[order]
                 first = np.r_[True, value[1:] != value[:-1]]
                 late = doc > doc[first][np.cumsum(first) - 1]
-                found += [(i, p.tobytes()) for i, p in _cut(ids[late], place[late])]
-            if found:
-                i, p = zip(*found)
-                yield pa.RecordBatch.from_pydict({"row_id": pa.array(i, pa.int64()), "starts": pa.array(p, pa.binary())})
+                late_ids.append(ids[late])
+                late_places.append(place[late])
+            ids, place = np.concatenate(late_ids), np.concatenate(late_places)
+            out = []
+            for bucket, i, p in _cut((mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64), ids, place):
+                order = np.argsort(i, kind="stable")
+                who, n = np.unique(i, return_counts=True)
+                out.append((bucket, who.tobytes(), n.astype(np.int32).tobytes(), p[order].tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["bucket", "ids", "counts", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows_ in _by_part(batches):
+            ids, n = (np.frombuffer(b"".join(r[i] for r in rows_), t) for i, t in ((0, np.int64), (1, np.int32)))
+            i, p = zip(*_cut(np.repeat(ids, n), np.frombuffer(b"".join(r[2] for r in rows_), np.int32)))
+            yield pa.RecordBatch.from_pydict({"row_id": pa.array(i, pa.int64()), "starts": pa.array([x.tobytes() for x in p], pa.binary())})
 
     return (rows.select("row_id", "doc_id", "text")
             .mapInArrow(send, "part long, suffixes binary, owners binary, places binary, ids binary, docs binary")
-            .repartition("part").mapInArrow(subtree, "row_id long, starts binary"))
+            .repartition("part").mapInArrow(subtree, "bucket long, ids binary, counts binary, places binary")
+            .repartition("bucket").mapInArrow(gather, "row_id long, starts binary"))
 
 
 def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -188,16 +203,14 @@ def drop_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         for b in batches:
             yield b.filter(pa.array(may_contain(touched.value, b.column(0).to_numpy())))
 
-    starts = starts.groupBy("row_id").agg(F.collect_list("starts").alias("starts"))
-
     def trim(doc_ids: pa.Array, texts: pa.Array, starts: pa.Array) -> pa.RecordBatch:
         n, removed, kept = [], [], []
-        for text, lists in zip(texts, starts):
+        for text, own in zip(texts, starts):
             parts = (text.as_py() or "").encode().split()
             n.append(len(parts))
-            if lists.is_valid:
+            if own.is_valid:
                 cover = np.zeros(len(parts) + 1, np.int64)
-                at = np.unique(np.frombuffer(b"".join(lists.as_py()), np.int32))
+                at = np.unique(np.frombuffer(own.as_py(), np.int32))
                 cover[at] += 1
                 cover[at + window] -= 1
                 parts = [parts[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]

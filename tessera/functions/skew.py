@@ -2,12 +2,12 @@
 
 Adaptive skew handling splits a join partition only when its *input* is large.
 A key with a few thousand rows on each side is small as input yet yields
-millions of pairs, all in one task. ``spread_join`` counts both sides per key,
-gives each key ``s = ceil(left * right / pair_block)`` salt values (at most its
-left row count), hashes each left row to one salt and copies each right row to
-every salt of its key. The pairs of a hot key are then produced by ``s`` tasks;
-the copies of right rows total about (pairs / pair_block), small next to the
-output. Salts come from a hash of the row, so a retried task makes the same split.
+millions of pairs, all in one task. ``spread_join`` counts both sides per key and
+cuts the rows of a key with more than ``pair_block`` pairs into blocks of about
+sqrt(pair_block) rows, on either side. Every left block meets every right block in
+a group of its own, so a row is copied once per block of the other side and the
+copies stay near 2 / sqrt(pair_block) of the pairs. Blocks come from a hash of the
+row, so a retried task makes the same split.
 """
 
 from __future__ import annotations
@@ -18,17 +18,32 @@ from pyspark.sql import functions as F
 PAIR_BLOCK = 1 << 17
 
 
+def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], pair_block: int = PAIR_BLOCK) -> DataFrame:
+    """Keys with more than ``pair_block`` pairs, and the blocks of either side: *keys, __nl, __nr."""
+    rows = F.ceil(F.count(F.lit(1)) / pair_block ** 0.5)
+    left = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__l"), rows.cast("int").alias("__nl"))
+    right = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__r"), rows.cast("int").alias("__nr"))
+    return (left.join(right, keys).filter(F.col("__l").cast("double") * F.col("__r") > pair_block)
+            .select(*keys, "__nl", "__nr"))
+
+
+def _blocks(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Each row with its own block, once for every block of the other side."""
+    block = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.coalesce(F.col(f"__n{own}"), F.lit(1)))
+    others = F.sequence(F.lit(0), F.coalesce(F.col(f"__n{other}"), F.lit(1)) - 1)
+    return (rows.join(hot, keys, "left").withColumn(f"__{own}", block.cast("int"))
+            .withColumn(f"__{other}", F.explode(others)))
+
+
 def spread_join(left: DataFrame, right: DataFrame, key: list[str] | str, pair_block: int = PAIR_BLOCK,
                 how: str = "inner") -> DataFrame:
     """``left.join(right, key, how)`` with hot keys spread over several tasks (inner or left)."""
     keys = [key] if isinstance(key, str) else list(key)
-    nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("__nl"))
-    nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("__nr"))
-    salts = nl.join(nr, keys).select(
-        *keys, F.least(F.col("__nl"), F.greatest(F.lit(1), F.ceil(F.col("__nl") * F.col("__nr") / pair_block)))
-        .cast("int").alias("__s"))
-    l = left.join(salts, keys, "left").withColumn(
-        "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.coalesce(F.col("__s"), F.lit(1))))
-    r = (right.join(salts, keys, "left")
-         .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__s"), F.lit(1)) - 1))))
-    return l.drop("__s").join(r.drop("__s"), keys + ["__salt"], how).drop("__salt")
+    hot = hot_keys(left, right, keys, pair_block)
+    l = _blocks(left, hot, keys, "l", "r").drop("__nr")
+    r = _blocks(right, hot, keys, "r", "l").drop("__nl", "__nr").withColumn("__met", F.lit(True))
+    out = l.join(r, keys + ["__l", "__r"], how)
+    if how == "left":
+        # a hot key has partners, so a copy that met an empty block isn't an unmatched row
+        out = out.filter(F.col("__met").isNotNull() | F.col("__nl").isNull())
+    return out.drop("__l", "__r", "__nl", "__met")

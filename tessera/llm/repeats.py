@@ -35,6 +35,8 @@ PIECE = 6
 #: Prefix lengths in words, and the slots in which suffixes are counted for each.
 PREFIXES = (2, 4, 8)
 _SLOTS = 1 << 16
+#: Suffixes in the corpus for each group of documents whose repeats are gathered together.
+_GATHERED = 1 << 21
 _LAST = np.iinfo(np.int64).max
 
 
@@ -106,6 +108,7 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
     spark = rows.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = spark.sparkContext.broadcast(_prefix_counts(rows))
+    buckets = 1 + int(counts.value[0].sum()) // _GATHERED
 
     def marks(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for w in words(b.column(0), SPACE):
@@ -167,7 +170,7 @@ def repeated_windows(rows: DataFrame, window: int = 13, group_size: int = 50_000
                 late_places.append(place[late])
             ids, place = np.concatenate(late_ids), np.concatenate(late_places)
             out = []
-            for bucket, i, p in _cut((mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64), ids, place):
+            for bucket, i, p in _cut((mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64), ids, place):
                 order = np.argsort(i, kind="stable")
                 who, n = np.unique(i, return_counts=True)
                 out.append((bucket, who.tobytes(), n.astype(np.int32).tobytes(), p[order].tobytes()))

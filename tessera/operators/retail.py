@@ -274,57 +274,40 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
     demand. A request is rejected once ``lo + demand > stock`` for some product and
     accepted once ``hi + demand <= stock`` for all; the earliest undecided request
     always resolves, so the rounds end with the serial outcome. Products without
-    an inventory row always pass, as does a product whose remaining demand fits its
-    stock, so only tight products take part in later rounds. Each round is checkpointed.
+    an inventory row always pass.
+
+    A round reads only what the one before left open: lines on products that can still
+    run out, each with the accepted demand ahead of it. Each round is checkpointed.
     """
     checkpoint_dir(requests.sparkSession)
     ordered = global_position(requests.select("request_id", *[c for c in ARRIVAL_ORDER if c != "request_id"]),
                               ARRIVAL_ORDER, name="seq")
-    demand = (lines.groupBy("request_id", "prod_id").agg(F.sum("quantity").alias("demand"))
-              .join(inventory.select("prod_id", "quan_in_stock"), "prod_id")
-              .join(ordered.select("request_id", "seq"), "request_id")
-              .checkpoint(eager=True))
-    # Only undecided requests are carried from round to round; decided ones are
-    # kept as one checkpointed part per round.
-    open_reqs = ordered.select("request_id").checkpoint(eager=True)
-    accepted_parts, rejected_parts = [], []
+    live = (lines.groupBy("request_id", "prod_id").agg(F.sum("quantity").alias("demand"))
+            .join(inventory.select("prod_id", "quan_in_stock"), "prod_id")
+            .join(ordered.select("request_id", "seq"), "request_id")
+            .select("*", F.lit(0).cast("long").alias("lo"), F.lit(False).alias("accepted")))
+    fits = lambda ahead: F.col(ahead) + F.col("demand") <= F.col("quan_in_stock")
+    basket = Window.partitionBy("request_id")
+    rounds = []
     while True:
-        if open_reqs.isEmpty():
+        # live holds the open lines and those accepted in the last round, which now count as taken
+        newly_taken = F.when(F.col("accepted"), F.col("demand")).otherwise(F.lit(0))
+        judged = (_prefix_before(live, "prod_id", "seq", {"__taken": newly_taken, "__all": F.col("demand")}, chunk)
+                  .filter(~F.col("accepted"))
+                  .withColumn("hi", F.col("lo") + F.col("__all")).withColumn("lo", F.col("lo") + F.col("__taken"))
+                  .select("request_id", "prod_id", "seq", "demand", "quan_in_stock", "lo", "hi",
+                          F.coalesce(F.min(fits("hi")).over(basket), F.lit(True)).alias("accepted"),
+                          F.coalesce(F.max(~fits("lo")).over(basket), F.lit(False)).alias("rejected"))
+                  .checkpoint(eager=True))
+        rounds.append(judged.filter(F.col("accepted") | F.col("rejected")).select("request_id", "accepted"))
+        if judged.filter(~F.col("accepted") & ~F.col("rejected")).isEmpty():
             break
-        undecided_lines = demand.join(open_reqs, "request_id", "left_semi") \
-            .withColumn("accepted", F.lit(None).cast("boolean"))
-        live = undecided_lines
-        if accepted_parts:
-            live = live.unionByName(demand.join(_union_parts(accepted_parts), "request_id", "left_semi")
-                                    .withColumn("accepted", F.lit(True)))
-        # Only a product whose undecided and accepted demand together exceed its stock
-        # can reject anything; every other product passes all its lines.
-        tight = (live.groupBy("prod_id")
-                 .agg(F.sum("demand").alias("__all"), F.first("quan_in_stock").alias("__stock"),
-                      F.max(F.col("accepted").isNull()).alias("__open"))
-                 .filter(F.col("__open") & (F.col("__all") > F.col("__stock"))).select("prod_id"))
-        live = live.join(tight, "prod_id", "left_semi")
-        accepted_demand = F.when(F.col("accepted"), F.col("demand")).otherwise(F.lit(0))
-        live = _prefix_before(live, "prod_id", "seq", {"lo": accepted_demand, "hi": F.col("demand")}, chunk)
-        verdict = (live.filter(F.col("accepted").isNull())
-                   .groupBy("request_id")
-                   .agg(F.max(F.col("lo") + F.col("demand") > F.col("quan_in_stock")).alias("__no"),
-                        F.min(F.col("hi") + F.col("demand") <= F.col("quan_in_stock")).alias("__yes")))
-        decided = (open_reqs.join(verdict, "request_id", "left")
-                   .select("request_id",
-                           F.when(F.col("__no"), F.lit(False))
-                           # requests with no tight product pass outright
-                           .when(F.col("__yes") | F.col("__no").isNull(), F.lit(True))
-                           .alias("accepted"))
-                   .checkpoint(eager=True))
-        accepted_parts.append(decided.filter(F.col("accepted")).select("request_id"))
-        rejected_parts.append(decided.filter(~F.col("accepted")).select("request_id"))
-        open_reqs = decided.filter(F.col("accepted").isNull()).select("request_id").checkpoint(eager=True)
-    out = [p.withColumn("accepted", F.lit(True)) for p in accepted_parts] + \
-          [p.withColumn("accepted", F.lit(False)) for p in rejected_parts]
-    if not out:
-        return ordered.select("request_id", F.lit(True).alias("accepted")).filter(F.lit(False))
-    return _union_parts(out)
+        # a product on which every open line fits can't run out any more
+        tight = judged.filter(~fits("hi")).select("prod_id").distinct()
+        live = judged.filter(~F.col("rejected")).drop("hi", "rejected").join(tight, "prod_id", "left_semi")
+    decided = _union_parts(rounds).dropDuplicates(["request_id"])
+    return (ordered.select("request_id").join(decided, "request_id", "left")
+            .select("request_id", F.coalesce("accepted", F.lit(True)).alias("accepted")).checkpoint(eager=True))
 
 
 def _union_parts(parts: list[DataFrame]) -> DataFrame:
@@ -443,7 +426,8 @@ def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, or
 
     Promotion lists are fixed at the start of the batch; stock is decided exactly as
     if the requests were served one at a time in arrival order; only a customer's
-    first accepted request can get the first-purchase offer. Returns a dict of
+    first accepted request can get the first-purchase offer. A basket whose amount at
+    full price is too large to store is rejected before it can take stock. Returns a dict of
     DataFrames: ``outcome`` (one row per distinct request: request_id, status,
     reason, orderid, netamount, tax, totalamount), ``orders``, ``orderlines``,
     ``cust_hist`` (new rows only), ``inventory`` (the whole new table) and
@@ -455,8 +439,15 @@ def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, or
     invalid = validate_requests(reqs, customers, products).checkpoint(eager=True)
     valid = reqs.join(invalid.select("request_id"), "request_id", "left_anti")
     lines = basket_lines(valid).join(valid.select("request_id", "customerid"), "request_id").checkpoint(eager=True)
+    # judged at full price, as the discounts depend on who is served
+    full_price = lines.select("request_id", "line", "prod_id", dec(NO_DISCOUNT).alias("factor"))
+    too_large = (price_baskets(full_price, lines, products, mode).filter(F.col("totalamount").isNull())
+                 .select("request_id", F.lit("amount_too_large").alias("reason"), F.lit(None).cast("bigint").alias("prod_id"))
+                 .checkpoint(eager=True))
+    invalid = invalid.unionByName(too_large)
+    valid, lines = (x.join(too_large.select("request_id"), "request_id", "left_anti") for x in (valid, lines))
     decisions = admit_requests(valid, lines, inventory)
-    ok = decisions.filter("accepted").select("request_id")
+    ok =decisions.filter("accepted").select("request_id")
     accepted = valid.join(ok, "request_id", "left_semi")
     acc_lines = lines.join(ok, "request_id", "left_semi")
 
@@ -470,7 +461,8 @@ def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, or
     priced = price_baskets(discounts, acc_lines, products, mode)
     ids = assign_order_ids(accepted, orders)
     header = (accepted.select("request_id", "customerid", F.to_date("request_ts").alias("orderdate"))
-              .join(ids, "request_id").join(priced, "request_id"))
+              .join(ids, "request_id").join(priced, "request_id").checkpoint(eager=True))
+    ids = header.select("request_id", "orderid")
     new_orders = header.select("orderid", "orderdate", "customerid", "netamount", "tax", "totalamount")
     new_lines = record_order_lines(acc_lines, ids, accepted)
     new_inventory = apply_sales(inventory, acc_lines)

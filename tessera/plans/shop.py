@@ -148,7 +148,9 @@ def price_baskets_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admitted(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
-    valid, lines = _valid_lines(shop)
+    # both feed several branches of the plan
+    valid = R.valid_requests(shop.requests, shop.customers, shop.products).checkpoint(eager=True)
+    lines = R.basket_lines(valid)
     decisions = R.admit_requests(valid, lines, shop.inventory)
     return valid, lines, decisions
 
@@ -173,14 +175,16 @@ def assign_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New order lines, appended to a copy of orderlines and of the purchase history."""
+    """New order lines; they and their purchase history are written as folders to add to those tables.
+
+    A reader of all lines takes the stored ``orderlines`` and the new folder together.
+    """
     shop = Shop.read(spark, data_dir)
     accepted, acc_lines = _accepted(shop)
     ids = R.assign_order_ids(accepted, shop.orders)
     rows = R.record_order_lines(acc_lines, ids, accepted)
     out = new_run_dir(spark, "record_order_lines")
     new_rows = write_snapshot(rows, f"{out}/new_lines")
-    write_snapshot(shop.orderlines, f"{out}/orderlines")
     append_rows(new_rows.select(*shop.orderlines.columns), f"{out}/orderlines")
     append_rows(new_rows.select("customerid", "orderid", "prod_id"), f"{out}/cust_hist")
     return new_rows

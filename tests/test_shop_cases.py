@@ -77,9 +77,10 @@ def _serial(stock, baskets):
     return out
 
 
-def test_admission_matches_serial_model_on_random_baskets(spark):
-    rng = random.Random(7)
-    stock = {p: rng.randint(-1, 6) for p in range(1, 5)}
+@pytest.mark.parametrize("seed,most", [(7, 6), (8, 25), (9, 25)])
+def test_admission_matches_serial_model_on_random_baskets(spark, seed, most):
+    rng = random.Random(seed)
+    stock = {p: rng.randint(-1, most) for p in range(1, 5)}
     baskets, rows = [], []
     for rid in range(1, 41):
         demand = {}
@@ -160,3 +161,38 @@ def test_only_first_accepted_request_is_a_first_purchase(spark):
     lines = spark.createDataFrame([(100,)], "orderid bigint")
     got = {r.request_id: r.first_purchase for r in R.first_accepted_purchase(acc, orders, lines).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def test_order_ids_follow_arrival_and_lines_keep_repeats(spark):
+    base = dt.datetime(2026, 1, 1)
+    # request 3 arrived first; 1 and 2 at the same moment
+    accepted = spark.createDataFrame(
+        [(1, base + dt.timedelta(days=3), base + dt.timedelta(minutes=5), 7),
+         (2, base, base + dt.timedelta(minutes=5), 8), (3, base, base, 7)],
+        "request_id bigint, request_ts timestamp_ntz, received_ts timestamp_ntz, customerid bigint")
+    orders = spark.createDataFrame([(40,), (12,)], "orderid bigint")
+    ids = R.assign_order_ids(accepted, orders)
+    assert {r.request_id: r.orderid for r in ids.collect()} == {3: 41, 1: 42, 2: 43}
+    lines = _lines(spark, [(1, 1, 5, 2), (1, 2, 5, 1), (3, 1, 6, 4)])
+    got = sorted(tuple(r) for r in R.record_order_lines(lines, ids, accepted).collect())
+    assert got == [(1, 41, 6, 4, dt.date(2026, 1, 1), 7), (1, 42, 5, 2, dt.date(2026, 1, 4), 7),
+                   (2, 42, 5, 1, dt.date(2026, 1, 4), 7)]
+
+
+def test_basket_too_large_to_price_is_rejected_and_takes_no_stock(spark):
+    base = dt.datetime(2026, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, base, base, 7, [1] * 29, [5] * 29), (2, base, base + dt.timedelta(minutes=1), 7, [2], [2])],
+        "request_id bigint, request_ts timestamp_ntz, received_ts timestamp_ntz, customerid bigint, "
+        "prods array<bigint>, quantities array<bigint>")
+    out = R.checkout(
+        spark.createDataFrame([(7, 30)], "customerid bigint, age int"),
+        _products(spark, [(1, 1, D("29.99")), (2, 1, D("10.00"))]),
+        spark.createDataFrame([(1, 500, 0), (2, 3, 0)], "prod_id bigint, quan_in_stock bigint, sales bigint"),
+        spark.createDataFrame([], "orderid bigint, customerid bigint, totalamount decimal(12,2)"),
+        spark.createDataFrame([], "orderlineid int, orderid bigint, prod_id bigint, quantity bigint, orderdate date"),
+        requests)
+    got = {r.request_id: (r.status, r.reason, r.orderid, r.netamount) for r in out["outcome"].collect()}
+    # first purchase of a product on offer: 10.00 * 0.85 * 2
+    assert got == {1: ("rejected", "amount_too_large", None, None), 2: ("accepted", None, 1, D("17.00"))}
+    assert {r.prod_id: r.quan_in_stock for r in out["inventory"].collect()} == {1: 500, 2: 1}

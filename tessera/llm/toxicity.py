@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning.
 
 Labels mark whole documents, but what offends is a sentence. Each sentence gets a
-probability p from its words; the document's is 1 - prod(1 - p), the noisy-or. The
+probability p from its distinct words; the document's is 1 - prod(1 - p), the noisy-or. The
 word weights are fitted so that this matches the document labels, after which the
 sentence probabilities tell where the offence is.
 
@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import SIGNS, Words, words
+from tessera.llm.texts import SIGNS, Words, mix, words
 
 SLOTS = 1 << 18
 #: Lengths in bytes of the word beginnings that count beside the whole word, for inflected forms.
 STEMS = (4, 5, 6)
+#: How many false alarms a missed toxic document is as bad as: it puts the cut of least harm at a score of 0.5.
+MISS_COST = 2
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -33,6 +35,13 @@ def _sentences(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return first, w.row[first]
 
 
+def _distinct(w: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sentence's distinct words: their indexes, and their sentences. A word said often is no stronger sign."""
+    sentence = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(w.hash)]))
+    _, at = np.unique(w.hash ^ mix(sentence.astype(np.uint64)), return_index=True)
+    return at, sentence[at]
+
+
 def _slots(w: Words) -> np.ndarray:
     """One row per word: the weight slots of the word and of its beginnings."""
     return np.stack([(h % SLOTS).astype(np.int64) for h in (w.hash, *map(w.prefixes, STEMS))], axis=1)
@@ -45,9 +54,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, least_docs: int =
         first, rows = _sentences(w)
         own = _slots(w)
         in_docs += np.bincount(np.unique(own * (w.last - w.first) + w.row[:, None]) // (w.last - w.first), minlength=SLOTS)
-        slots.append(own.ravel())
-        sentence_of.append(np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(w.hash)]) * (1 + len(STEMS)))
-                           + n_sentences)
+        at, sentence = _distinct(w, first)
+        slots.append(own[at].ravel())
+        sentence_of.append(np.repeat(sentence, 1 + len(STEMS)) + n_sentences)
         row_of.append(rows + w.first)
         n_sentences += len(first)
     weights = np.zeros(SLOTS + 1)
@@ -81,15 +90,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, least_docs: int =
 
 
 def score(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
-    """Per text: probability, worst sentence, and that sentence's probability (None and 0 without words)."""
+    """Per text: score (probability weighed by MISS_COST), worst sentence, and that sentence's probability (None and 0 without words)."""
     total, worst, most = np.zeros(len(texts)), [None] * len(texts), np.zeros(len(texts))
     for w in words(texts, SIGNS, lower=True):
         first, rows = _sentences(w)
         if not len(first):
             continue
-        logit = np.add.reduceat(weights[_slots(w)].sum(axis=1, dtype=np.float64), first) + weights[-1]
+        at, sentence = _distinct(w, first)
+        logit = np.bincount(sentence, weights[_slots(w)[at]].sum(axis=1, dtype=np.float64), len(first)) + weights[-1]
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        total[w.first:w.last] = 1 - np.exp(np.bincount(rows, np.log1p(-np.minimum(p, 1 - 1e-9)), w.last - w.first))
+        clean = np.exp(np.bincount(rows, np.log1p(-np.minimum(p, 1 - 1e-9)), w.last - w.first))
+        total[w.first:w.last] = MISS_COST * (1 - clean) / (MISS_COST * (1 - clean) + clean)
         order = np.lexsort((np.arange(len(p)), -p, rows))
         lead = order[np.r_[True, np.diff(rows[order]) > 0]]
         ends = np.r_[first[1:], len(w.hash)] - 1

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm import quality, toxicity
 
@@ -28,6 +29,8 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert len(got) == 403 and np.mean([(got[i].score >= 0.5) == t for i, _, t in held]) > 0.95
     assert all("grobbel" in got[i].worst_sentence.lower() or "snarf" in got[i].worst_sentence.lower() for i, _, t in held if t and got[i].score >= 0.5)
     assert got[900].score == got[901].score == got[902].score == 0 and got[900].worst_sentence is None
+    once, often = toxicity.score(pa.array(["Snarfed river.", "Snarfed river" + " river" * 500 + "."]), weights)[0]
+    assert once == often
     assert toxicity.drop_toxic(docs, weights).columns == docs.columns
     assert toxicity.score_toxicity(docs.limit(0), toxicity.train(docs.limit(0), labels)).collect() == []
 

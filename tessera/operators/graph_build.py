@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tessera.functions.skew import spread_join
 from tessera.functions.parsing import parse_double_text, parse_truncated_int, unreadable
 
-EPISODE_FIELDS = ["title", "viewers", "date_aired", "aired_ts", "number_in_season", "season", "rating",
-                  "director", "writers"]
-
 
 def first_by_row(df: DataFrame, key: list[str], order: str = "row_no") -> DataFrame:
     """One row per key: the one with the smallest ``order`` (a partial, map-side aggregate)."""
@@ -53,16 +50,21 @@ def load_episodes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     One node per episode_id from its first row: viewers read as a decimal number,
     ranking = the rating truncated toward zero; unreadable text becomes null.
     """
-    first = first_by_row(raw.select("episode_id", "row_no", *EPISODE_FIELDS), ["episode_id"])
-    viewers = parse_double_text(F.col("viewers"))
-    ranking = parse_truncated_int(F.col("rating"))
-    nodes = first.select("episode_id", "title", viewers.alias("viewers"), "date_aired", "aired_ts",
-                         "number_in_season", "season", ranking.alias("ranking"))
+    nodes = episode_nodes(raw, "title", "viewers", "date_aired", "aired_ts", "number_in_season", "season", "ranking")
+    viewers, ranking = parse_double_text(F.col("viewers")), parse_truncated_int(F.col("rating"))
     report = raw.filter(unreadable(F.col("viewers"), viewers) | unreadable(F.col("rating"), ranking)) \
         .select("episode_id", "row_no", "viewers", "rating")
     return nodes, report
 
 
+def episode_nodes(raw: DataFrame, *properties: str) -> DataFrame:
+    """Episode nodes with only these properties, so that only their columns are read from the feed."""
+    read = {"viewers": parse_double_text(F.col("viewers")), "ranking": parse_truncated_int(F.col("rating"))}
+    fields = ["rating" if p == "ranking" else p for p in properties]
+    first = first_by_row(raw.select("episode_id", "row_no", *fields), ["episode_id"])
+    return first.select("episode_id", *[read.get(p, F.col(p)).alias(p) for p in properties])
+
+
 def season_links(episodes: DataFrame) -> DataFrame:
     """IN_SEASON edges (episode_id, season); the distinct seasons are the season nodes."""
     return episodes.filter(F.col("season").isNotNull()).select("episode_id", "season")

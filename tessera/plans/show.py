@@ -46,6 +46,15 @@ class ShowGraph:
         nodes, report = B.load_episodes(self.raw("episodes"))
         return self._keep(nodes), report
 
+    def episodes_with(self, *properties: str) -> DataFrame:
+        """Episodes with a few properties, straight from the feed, for jobs that need no more."""
+        return B.episode_nodes(self.raw("episodes"), *properties)
+
+    @property
+    def episode_ids(self) -> DataFrame:
+        """Ids of the feed's episodes, to test whether one exists; repeated where the feed repeats them."""
+        return self.raw("episodes").select("episode_id")
+
     @property
     def episodes(self) -> DataFrame:
         return self._episodes[0]
@@ -56,7 +65,7 @@ class ShowGraph:
 
     @cached_property
     def seasons(self) -> DataFrame:
-        return B.season_links(self.episodes)
+        return B.season_links(self.episodes_with("season"))
 
     @cached_property
     def next_links(self) -> DataFrame:
@@ -64,11 +73,11 @@ class ShowGraph:
 
     @cached_property
     def appearances(self) -> DataFrame:
-        return self._keep(B.load_appearances(self.raw("appearances"), self.episodes))
+        return self._keep(B.load_appearances(self.raw("appearances"), self.episode_ids))
 
     @cached_property
     def _topics(self):
-        nodes, edges, rejected = B.load_topics(self.raw("episode_topics"), self.episodes)
+        nodes, edges, rejected = B.load_topics(self.raw("episode_topics"), self.episode_ids)
         return self._keep(nodes), self._keep(edges), rejected
 
     @property
@@ -90,7 +99,7 @@ class ShowGraph:
 
     @cached_property
     def favorites(self) -> DataFrame:
-        likes = B.link_foreign_key(self.users, "fav_episode", self.episodes, "episode_id", "likes_episode")
+        likes = B.link_foreign_key(self.users, "fav_episode", self.episode_ids, "episode_id", "likes_episode")
         interest = B.link_foreign_key(self.users, "fav_topic", self.topics, "topic_id", "has_interest")
         return self._keep(likes.unionByName(interest))
 
@@ -114,7 +123,7 @@ class ShowGraph:
 
     @cached_property
     def references(self) -> DataFrame:
-        return self._keep(B.load_references(self.raw("episode_refs"), self.episodes))
+        return self._keep(B.load_references(self.raw("episode_refs"), self.episode_ids))
 
     @cached_property
     def reference_links(self) -> DataFrame:
@@ -122,7 +131,7 @@ class ShowGraph:
 
     @cached_property
     def people(self) -> DataFrame:
-        return self._keep(B.load_people(self.raw("episodes"), self.episodes))
+        return self._keep(B.load_people(self.raw("episodes"), self.episode_ids))
 
     @property
     def wrote(self) -> DataFrame:
@@ -229,6 +238,9 @@ def load_show_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         "appearances": g.appearances, "topics": g.topics, "topic_edges": g.topic_edges,
         "users": g.users, "favorites": g.favorites, "stub_episodes": g.stub_episodes,
         "stub_topics": g.stub_topics, "friendships": g.friendships,
+        "season_nodes": g.seasons.select("season").distinct(),
+        "characters": g.appearances.select("character", "actor").distinct(),
+        "references": g.references, "reference_links": g.reference_links, "people": g.people,
     }
     counts = []
     for name, df in tables.items():
@@ -256,8 +268,7 @@ def detach_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- episode queries
 
 def episode_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = ShowGraph(spark, data_dir)
-    return g.episodes.agg(F.count_distinct("episode_id").alias("episodes"))
+    return ShowGraph(spark, data_dir).episode_ids.agg(F.count_distinct("episode_id").alias("episodes"))
 
 
 def episode_lookup(spark: SparkSession, data_dir: str, ids=tuple(LOOKUP_IDS), title=LOOKUP_TITLE) -> DataFrame:
@@ -265,12 +276,11 @@ def episode_lookup(spark: SparkSession, data_dir: str, ids=tuple(LOOKUP_IDS), ti
     cond = F.col("episode_id").isin(list(ids))
     if title is not None:
         cond = cond | (F.col("title") == F.lit(title))
-    return g.episodes.filter(cond).select("episode_id", "title", "season", "number_in_season", "viewers")
+    return g.episodes_with("title", "season", "number_in_season", "viewers").filter(cond)
 
 
 def next_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = ShowGraph(spark, data_dir)
-    e = g.episodes.select("episode_id", "title")
+    e = ShowGraph(spark, data_dir).episodes_with("title")
     nxt = e.select((F.col("episode_id") - 1).alias("episode_id"), F.col("episode_id").alias("next_id"),
                    F.col("title").alias("next_title"))
     return e.join(nxt, "episode_id").select("episode_id", "next_id", "title", "next_title")

@@ -26,3 +26,10 @@ def test_date_filter_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(shop.monthly_best_sellers(spark, sf0001))
     assert "PushedFilters: [IsNotNull(orderdate), GreaterThanOrEqual(orderdate,2025-12-01)" in plan
     assert "ReadSchema: struct<orderlineid:int,orderid:bigint,prod_id:bigint,quantity:bigint,orderdate:date>" in plan
+
+
+def test_episode_jobs_read_only_what_they_need(spark, sf0001):
+    plan = _plan(show.episode_lookup(spark, sf0001))
+    assert "PushedFilters: [In(episode_id, [6,7])]" in plan
+    assert "director" not in plan and "rating" not in plan
+    assert "ReadSchema: struct<episode_id:bigint>" in _plan(show.episode_count(spark, sf0001))

@@ -24,8 +24,16 @@ HEX = (r"[0-9a-f]{24,}", 0, 24)
 KNOWN = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 #: character class: (pattern of a candidate, least entropy in bits of its most random window).
 CLASSES = {"hexmix": (r"[0-9A-Fa-f]{20,}", 3.0), "base64": (r"[A-Za-z0-9+/_=-]{20,}", 3.8)}
-#: UUIDs, documentation examples, plain words joined by signs, and strings without a digit.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|placeholder", r"^[^0-9]*$",
+#: Each letter with those that rarely follow it in words: over half of all pairs, but some 2% of the pairs in a text.
+RARE_PAIRS = """aehjoqz bdfghkmnpqtvwxz cbgjnqvwxz dghjkmpqvwxyz ehjkuz fbcghjkmnpqvwxyz gbcdfjkpqtvwxyz hbcdfghjkmnpqsvwxyz
+    ihijkquwy jabcdfghijklmnopqrstuvwxyz kbcdfghjkmnopqrtuvwxyz lbfghjkmnqrwxz mcdfghjknqrvwxyz nhjqrwxyz ohjqxyz pbfgjkmnqvwxz
+    qabcdefghijklmnopqrstvwxyz rbhjqwxz sbgjrvxz tbgjkqvx uhjkoquvwxyz vbcdfghjklmnpqrstuvwxyz wbcdfgjklmpqtuvwxyz
+    xbdfghjklmnoqrsuvwxyz yabcdefghijkoqruvwxyz zabcdfghjklmnopqrstuvwxyz"""
+_RARE = "|".join(f"{x[0]}(?=[{x[1:]}])" for x in RARE_PAIRS.split())
+#: Words, joined or not: no digit, and nowhere four rare pairs close together, as random letters have them.
+WORDS = rf"(?i)^(?=[^0-9]*$)(?!.*(?:(?:{_RARE}).{{0,6}}?){{4}})"
+#: UUIDs, documentation examples, words, and strings without a letter.
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"(?i)example|placeholder", WORDS,
            r"^[0-9_=+/-]*$")
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,text:string>>"
 

@@ -49,43 +49,45 @@ def _slots(w: Words) -> np.ndarray:
 
 def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 100, least_docs: int = 5, decay: float = 1e-4) -> np.ndarray:
     """Weights of the word slots, the bias last."""
-    slots, sentence_of, row_of, n_sentences, in_docs = [], [], [], 0, np.zeros(SLOTS, np.int64)
+    parts, in_docs = [], np.zeros(SLOTS, np.int64)
     for w in words(texts, SIGNS, lower=True):
         first, rows = _sentences(w)
         own = _slots(w)
         in_docs += np.bincount(np.unique(own * (w.last - w.first) + w.row[:, None]) // (w.last - w.first), minlength=SLOTS)
         at, sentence = _distinct(w, first)
-        slots.append(own[at].ravel())
-        sentence_of.append(np.repeat(sentence, 1 + len(STEMS)) + n_sentences)
-        row_of.append(rows + w.first)
-        n_sentences += len(first)
+        # equal words have equal slots, so those are kept once and a word is held by its number
+        _, one, word = np.unique(w.hash[at], return_index=True, return_inverse=True)
+        parts.append((own[at[one]], word.astype(np.int32), sentence.astype(np.int32), rows, toxic[w.first:w.last]))
     weights = np.zeros(SLOTS + 1)
     weights[-1] = -5
-    if not n_sentences or not 0 < toxic.sum() < len(toxic):
+    if not in_docs.any() or not 0 < toxic.sum() < len(toxic):
         weights[-1] = 5 if len(toxic) and toxic.all() else -5
         return weights.astype(np.float32)
-    # words of too few documents can only be learnt by heart
-    for i, x in enumerate(slots):
-        keep = in_docs[x] >= least_docs
-        slots[i], sentence_of[i] = x[keep], sentence_of[i][keep]
-    slots, sentence_of, row_of = map(np.concatenate, (slots, sentence_of, row_of))
+    # words of too few documents can only be learnt by heart; they share number 0, whose value stays 0
     used = np.flatnonzero(in_docs >= least_docs)
     number = np.zeros(SLOTS, np.int64)
-    number[used] = np.arange(len(used))
-    slots = number[slots]
-    value, bias = np.zeros(len(used)), -5.0
-    moments, step = np.zeros((2, len(used) + 1)), 0.1
+    number[used] = np.arange(1, len(used) + 1)
+    for slots, *_ in parts:
+        slots[:] = number[slots]
+    value, bias = np.zeros(len(used) + 1), -5.0
+    moments, step = np.zeros((2, len(used) + 2)), 0.1
     for t in range(1, epochs + 1):
-        logit = np.bincount(sentence_of, value[slots], n_sentences) + bias
-        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        clean = np.bincount(row_of, np.log1p(-np.minimum(p, 1 - 1e-9)), len(toxic))
-        odds = np.where(toxic == 1, -np.exp(clean) / np.maximum(1 - np.exp(clean), 1e-9), 1.0)
-        slope = odds[row_of] * p / len(toxic)
-        grad = np.r_[np.bincount(slots, slope[sentence_of], len(used)) + decay * value, slope.sum()]
+        grad = np.r_[decay * value, 0.0]
+        # a document lies in one part, so each part gives its share of the slope by itself
+        for slots, word, sentence, rows, bad in parts:
+            logit = np.bincount(sentence, value[slots].sum(axis=1)[word], len(rows)) + bias
+            p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+            clean = np.bincount(rows, np.log1p(-np.minimum(p, 1 - 1e-9)), len(bad))
+            odds = np.where(bad == 1, -np.exp(clean) / np.maximum(1 - np.exp(clean), 1e-9), 1.0)
+            slope = odds[rows] * p / len(toxic)
+            of_word = np.bincount(word, slope[sentence], len(slots))
+            grad[:-1] += np.bincount(slots.ravel(), np.repeat(of_word, slots.shape[1]), len(value))
+            grad[-1] += slope.sum()
+        grad[0] = 0
         moments = np.array([0.9 * moments[0] + 0.1 * grad, 0.99 * moments[1] + 0.01 * grad ** 2])
         move = step * moments[0] / (1 - 0.9 ** t) / (np.sqrt(moments[1] / (1 - 0.99 ** t)) + 1e-10)
         value, bias = value - move[:-1], bias - move[-1]
-    weights[used], weights[-1] = value, bias
+    weights[used], weights[-1] = value[1:], bias
     return weights.astype(np.float32)
 
 
@@ -110,7 +112,7 @@ def score(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, list, np.nd
     return total, worst, most
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, seed: int = 0) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 14_000, seed: int = 0) -> np.ndarray:
     """Fit on up to ``sample`` labelled documents: ``labels`` needs doc_id and toxic (0/1; null is left out)."""
     chosen = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample))

@@ -1,6 +1,7 @@
 """Toxicity and quality models on small corpora made for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,27 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert toxicity.score_toxicity(docs.limit(0), toxicity.train(docs.limit(0), labels)).collect() == []
 
 
+def test_toxicity_learns_rare_words_of_many_documents(spark):
+    # 40 made-up insults, each in 5 of 14,000 documents: as few as a word may be in to be learnt
+    insults = [f"{a}{b}" for a in ("grob", "snar", "wulf", "quim", "zorb") for b in ("ax", "ep", "ib", "ol", "un", "ast", "erk", "ond")]
+    rows = [(i, f"{WORDS[i % 10]} {WORDS[i // 10 % 10]}" + (f" {insults[i // 70 % 40]}" if i % 70 == 0 else ""), int(i % 70 == 0)) for i in range(14_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+    plain, *scores = toxicity.score(pa.array(["river"] + [f"river {x}" for x in insults]), weights)[0]
+    assert plain < 0.5 <= min(scores)
+
+
+def test_toxicity_fit_needs_little_memory():
+    rng = random.Random(4)
+    texts = pa.array([" ".join(sentence(rng) for _ in range(200)) for _ in range(4000)])
+    toxicity.fit(texts[:10], np.arange(10) % 2, epochs=1)  # tables kept between calls
+    tracemalloc.start()
+    toxicity.fit(texts, np.arange(4000) % 2, epochs=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * 6_400_000  # bytes a word
+
+
 def test_quality_tells_text_from_junk(spark):
     rng = random.Random(2)
     good = lambda: " ".join(sentence(rng) for _ in range(rng.randint(3, 9)))

@@ -7,8 +7,9 @@ difference over all pivots bounds the score of x from above. Candidates are scor
 order of their bounds; when the next bound can't reach the k-th best score, the search of
 that block is over. The result is exact.
 
-Vectors travel in packed blocks. Every query block meets every candidate block, spread over
-the candidates' partitions; each partition keeps k results per query, merged at the end.
+Vectors travel in packed blocks. Candidates are dealt to parts and queries to sets, both of
+bounded size. Every set meets every part in a group of its own, so that a task never holds
+all queries; each group keeps k results per query, merged at the end.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096
+#: Blocks of candidates in a part, and of queries in a set.
+PART, SET = 4, 16
 _PACK = "ids binary, vectors binary, width int, far binary"
 
 
@@ -72,6 +75,14 @@ def search_block(query: tuple, rows: tuple, longest: float, k: int, best: list)
         best[i] = scores, found
 
 
+def _dealt(blocks: DataFrame, asked: DataFrame, n_parts: int, n_sets: int) -> DataFrame:
+    """Blocks of candidates and of queries, copied so that each two meet in one group of (part, set)."""
+    pick = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    return (blocks.withColumn("part", pick(n_parts)).withColumn("set", every(n_sets)).withColumn("query", F.lit(False))
+            .unionByName(asked.withColumn("set", pick(n_sets)).withColumn("part", every(n_parts)).withColumn("query", F.lit(True))))
+
+
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20, n_pivots: int = 16, seed: int = 0) -> DataFrame:
     """The ``k`` rows with the largest inner products for every query: query_id, rank, vec_id, score.
 
@@ -86,20 +97,17 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20, n_pivot
         & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
     rows, queries = good(rows), good(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))
-    width, longest = (rows.select("vector").union(queries.select("vector"))
-                      .agg(F.max(F.size("vector")), F.max(norm)).first())
+    width, longest, n_queries = (rows.select("vector", F.lit(0).alias("asked")).union(queries.select("vector", F.lit(1)))
+                                 .agg(F.max(F.size("vector")), F.max(norm), F.sum("asked")).first())
     picked = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(n_pivots).collect()
     width, longest = max(width or 0, 1), longest or 0.0
     pivots = np.zeros((max(len(picked), 1), width))
     for i, r in enumerate(picked):
         pivots[i, :len(r.vector)] = r.vector
 
-    blocks = _packed(rows, pivots, longest, False).withColumn("part", F.lit(0))
-    n_parts = max(1, min(rows.count() // (4 * BLOCK) + 1, 1 << 20))
-    blocks = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(n_parts)))
-    asked = (_packed(queries, pivots, longest, True)
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))).withColumn("query", F.lit(True)))
-    together = blocks.withColumn("query", F.lit(False)).unionByName(asked.withColumn("part", F.col("part").cast("long")))
+    n_parts = max(1, min(rows.count() // (PART * BLOCK) + 1, 1 << 20))
+    n_sets = (n_queries or 0) // (SET * BLOCK) + 1
+    together = _dealt(_packed(rows, pivots, longest, False), _packed(queries, pivots, longest, True), n_parts, n_sets)
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         parts = table.to_pylist()
@@ -113,7 +121,7 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20, n_pivot
         a, b, c = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
         return pa.table({"query_id": a.astype(np.int64), "vec_id": b.astype(np.int64), "score": c})
 
-    found = together.groupBy("part").applyInArrow(run, "query_id long, vec_id long, score double")
+    found = together.groupBy("part", "set").applyInArrow(run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

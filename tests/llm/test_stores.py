@@ -6,11 +6,12 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from tessera.llm import vector_search
 from tessera.llm.token_store import Shard, read_store, write_store
-from tessera.llm.vector_search import top_inner_products
+from tessera.llm.vector_search import _dealt, top_inner_products
 
 
-def test_top_inner_products(spark):
+def test_top_inner_products(spark, monkeypatch):
     rng = np.random.default_rng(3)
     x = np.floor(8 * rng.normal(size=(300, 6)))
     x[50:90] = x[50]
@@ -23,6 +24,20 @@ def test_top_inner_products(spark):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert got == want
     assert top_inner_products(df.limit(0), df.limit(0)).collect() == []
+    monkeypatch.setattr(vector_search, "BLOCK", 4)  # 20 parts and,
+    monkeypatch.setattr(vector_search, "SET", 1)  # with it, 4 sets
+    assert sorted(tuple(r) for r in top_inner_products(df, df.filter("vec_id % 20 = 0"), 7).collect()) == want
+
+
+def test_no_group_holds_all_queries(spark):
+    blocks = spark.createDataFrame([(b"x%d" % i,) for i in range(30)], "ids binary")
+    asked = spark.createDataFrame([(b"q%d" % i,) for i in range(40)], "ids binary")
+    groups = {}
+    for r in _dealt(blocks, asked, 3, 4).collect():
+        groups.setdefault((r.part, r.set), ([], []))[r.query].append(bytes(r.ids))
+    assert len(groups) == 12 and max(len(q) for _, q in groups.values()) < 25
+    met = sorted((x, q) for xs, qs in groups.values() for x in xs for q in qs)
+    assert met == sorted((b"x%d" % i, b"q%d" % k) for i in range(30) for k in range(40))
 
 
 def test_token_store(spark, tmp_path):

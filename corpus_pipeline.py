@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm import toxicity
 from tessera.llm.decontaminate import drop_contaminated
 from tessera.llm.jobs import toxicity_labels
-from tessera.llm.mixing import mix_documents
+from tessera.llm.mixing import in_mixed_order, mix_documents
 from tessera.llm.ngram_join import drop_near_duplicates
 from tessera.llm.token_store import read_store, write_store
 from tessera.session import new_run_dir
@@ -36,15 +36,15 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for, in shuffled shards."""
-    return mix_documents(docs)
+    """Take each source's documents as often as its weight asks for; columns shard and place say where it goes."""
+    return mix_documents(docs, placed=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write token ids in the mixed order; returns where each document's ids are."""
     folder = new_run_dir(spark, "training-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_store(spark, folder, write_store(docs, folder, tokenizer, keep_order=True))
+    return read_store(spark, folder, write_store(in_mixed_order(docs), folder, tokenizer, keep_order=True))
 
 
 STAGES = [

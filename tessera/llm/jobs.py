@@ -54,10 +54,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix of all sources takes from every document."""
+    """Words that the mix of all sources takes from every document, and the shards they go to."""
     plan = plan_mix(read_table(spark, data_dir, "documents"))
     return (plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 
 def _fold(folds: int, number: int):

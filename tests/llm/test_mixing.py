@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm.mixing import mix_documents, plan_mix, split_quotas, word_targets
 
 
@@ -59,3 +60,12 @@ def test_documents(spark):
         got[k] = got.get(k, 0) + 1
     assert got == {k: v for k, v in want.items() if v}
     assert mix_documents(docs.limit(0)).collect() == []
+
+
+def test_token_files_keep_the_mixed_order(spark):
+    docs = corpus(spark, 500).filter("doc_id is not null")
+    mixed = mix_documents(docs, shard_words=2000, block_docs=20, placed=True).localCheckpoint()
+    want = [r.doc_id for r in sorted(mixed.collect(), key=lambda r: (r.shard, r.place))]
+    assert mixed.agg(F.countDistinct("shard")).first()[0] > 1
+    stored = corpus_pipeline.write_tokens(spark, mixed.repartition(7), "")
+    assert [r.doc_id for r in sorted(stored.collect(), key=lambda r: r.start)] == want

@@ -75,8 +75,13 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, least_share: float = 0.0) -> DataFrame:
-    """``docs`` without the documents of which more than ``least_share`` of the words are benchmark passages."""
-    found = find_items(docs, items, window).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("h"),
-                                                   F.size("hits").alias("n"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("h"))
-                     & (F.col("n") > least_share * F.size(words(docs["text"]))), "left_anti")
+    """``docs`` without the documents of which more than ``least_share`` of the words are benchmark passages.
+
+    All columns stay, whatever their names. Null and empty texts and null ids are kept; equal rows go or
+    stay together. An empty table of either kind drops nothing.
+    """
+    found = find_items(docs, items, window)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    kept = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+                     & (F.size("hits") > least_share * F.size(words(F.col("row.text")))), "left_anti")
+    return kept.select("row.*")

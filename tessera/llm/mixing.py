@@ -126,8 +126,9 @@ def mix_documents(docs: DataFrame, seed: int = 0, placed: bool = False, **option
     """The mixed corpus: the columns of ``docs``, a document once for each time it is taken.
 
     Rows of one shard stand together in one seeded order. That order is lost once the rows are stored
-    and read again; with ``placed`` they come in any order, with columns shard and place for
-    ``in_mixed_order`` to restore it. Options as for ``plan_mix``.
+    and read again; with ``placed`` they come in any order, with columns mix_shard and mix_place
+    for ``in_mixed_order`` to restore it, in place of any that ``docs`` has under these names. Options as
+    for ``plan_mix``.
     """
     plan = plan_mix(docs, seed=seed, **options).filter(F.size("shards") > 0).select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("h"), F.col("source").alias("src"), "shards")
@@ -136,11 +137,14 @@ def mix_documents(docs: DataFrame, seed: int = 0, placed: bool = False, **option
                        & (F.xxhash64("row.text") == F.col("h")) & F.col("row.source").eqNullSafe(F.col("src")))
              .select("row", F.posexplode("shards").alias("pass", "shard"))
              .withColumn("place", F.xxhash64("row.doc_id", "row.text", "pass", F.lit(seed))))
-    columns = [F.col(f"row.`{c}`") for c in docs.columns]
-    return taken.select(*columns, "shard", "place") if placed else in_mixed_order(taken).select(*columns)
+    columns = lambda *others: [F.col(f"row.`{c}`") for c in docs.columns if c not in others]
+    place = F.col("shard").alias("mix_shard"), F.col("place").alias("mix_place")
+    if placed:
+        return taken.select(*columns("mix_shard", "mix_place"), *place)
+    return in_mixed_order(taken.select("row", *place)).select(*columns())
 
 
 def in_mixed_order(rows: DataFrame) -> DataFrame:
     """Rows in the order of their shard and place."""
     # shards are spread by place as well, so that one shard isn't one task
-    return rows.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+    return rows.repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place")

@@ -149,12 +149,14 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: np.ndarray, cut: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` (any columns beside text) that score below ``cut``."""
+    """The rows of ``docs`` (any columns beside text) that score below ``cut``; texts that are null or without words stay."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
     text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array(score(b.column(text), model.value)[0] < cut))
+            for i in range(0, len(b), 1000):  # a worker's results are small, whatever the batch
+                some = b.slice(i, 1000)
+                yield some.filter(pa.array(score(some.column(text), model.value)[0] < cut))
 
     return docs.mapInArrow(run, docs.schema)

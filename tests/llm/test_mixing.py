@@ -64,8 +64,8 @@ def test_documents(spark):
 
 def test_token_files_keep_the_mixed_order(spark):
     docs = corpus(spark, 500).filter("doc_id is not null")
-    mixed = mix_documents(docs, shard_words=2000, block_docs=20, placed=True).localCheckpoint()
-    want = [r.doc_id for r in sorted(mixed.collect(), key=lambda r: (r.shard, r.place))]
-    assert mixed.agg(F.countDistinct("shard")).first()[0] > 1
+    mixed = mix_documents(docs, shard_words=2000, block_docs=20, placed=True).checkpoint()
+    want = [r.doc_id for r in sorted(mixed.collect(), key=lambda r: (r.mix_shard, r.mix_place))]
+    assert mixed.agg(F.countDistinct("mix_shard")).first()[0] > 1
     stored = corpus_pipeline.write_tokens(spark, mixed.repartition(7), "")
     assert [r.doc_id for r in sorted(stored.collect(), key=lambda r: r.start)] == want

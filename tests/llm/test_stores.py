@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm import vector_search
-from tessera.llm.token_store import Shard, read_store, write_store
+from tessera.llm.token_store import Encoder, Shard, read_store, write_store
 from tessera.llm.vector_search import _dealt, top_inner_products
 
 
@@ -40,6 +41,20 @@ def test_no_group_holds_all_queries(spark):
     assert met == sorted((b"x%d" % i, b"q%d" % k) for i in range(30) for k in range(40))
 
 
+def test_encoder_with_a_crowded_table(monkeypatch):
+    rng = np.random.default_rng(8)
+    words = ["a", "the", "été", "don't", "x" * 24, "y" * 25, "\U0001f600", "12,5", "Straße", "<|endoftext|>", "nul\0", "nul", "\u201cq\u201d"]
+    texts = ["".join(rng.choice([" ", "  ", "\n", "\n\n ", " \n", "", "\t", "\u00a0"], p=[.7, .05, .05, .05, .05, .06, .02, .02]) + rng.choice(words)
+                     for _ in range(rng.integers(60))) + " " * int(rng.integers(3)) for _ in range(300)] + [None, "", "\n"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    for places, most, chunk in ((1 << 12, 1 << 20, 1 << 20), (4, 50, 200)):
+        for name, value in (("PLACES", places), ("MOST_IDS", most), ("CHUNK", chunk)):
+            monkeypatch.setattr(Encoder, name, value)
+        found = [x for ids, n in Encoder(path).encode(pa.array(texts), 0) for x in np.split(ids, np.cumsum(n)[:-1])]
+        assert [x.tolist() for x in found] == [plain.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+
+
 def test_token_store(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", " ", "a  b\n\n c \t d", "x\t  y  z", "Hello, world! " * 3000, "it's 12,5  é\n", "   lead", "trail  ", "again", "again"]

@@ -36,7 +36,7 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks for; columns shard and place say where it goes."""
+    """Take each source's documents as often as its weight asks for; columns mix_shard and mix_place say where it goes."""
     return mix_documents(docs, placed=True)
 
 

@@ -22,26 +22,33 @@ def first_by_row(df: DataFrame, key: list[str], order: str = "row_no") -> DataFr
     return agg.select(*key, *[F.col(f"__first.{c}").alias(c) for c in [order] + others])
 
 
+def new_nodes(existing: DataFrame, rows: DataFrame, key: list[str], order: str = "row_no") -> DataFrame:
+    """Nodes whose key is absent from ``existing``; the first row per key sets the properties."""
+    return first_by_row(rows, key, order).join(existing.select(*key), key, "left_anti")
+
+
 def merge_nodes(existing: DataFrame, rows: DataFrame, key: list[str], order: str = "row_no") -> DataFrame:
     """Insert nodes whose key is absent; the first new row per key sets the properties."""
-    fresh = first_by_row(rows, key, order).join(existing.select(*key), key, "left_anti")
-    return existing.unionByName(fresh.select(*existing.columns))
+    return existing.unionByName(new_nodes(existing, rows, key, order).select(*existing.columns))
 
 
-def merge_edges(existing: DataFrame, rows: DataFrame, src_keys: DataFrame, dst_keys: DataFrame,
-                src: str, dst: str, key_props: tuple = ()) -> DataFrame:
-    """Insert absent edges whose two endpoints exist; an edge is (src, dst, *key_props).
+def new_edges(existing: DataFrame, rows: DataFrame, src_keys: DataFrame, dst_keys: DataFrame,
+              src: str, dst: str, key_props: tuple = ()) -> DataFrame:
+    """Edges absent from ``existing`` whose two endpoints exist; an edge is (src, dst, *key_props).
 
     ``src_keys`` and ``dst_keys`` are one-column DataFrames of the endpoint node keys.
-    Running it again with the same rows adds nothing.
     """
     cols = [src, dst, *key_props]
-    cand = (rows.select(*cols)
+    return (rows.select(*cols)
             .join(src_keys.select(F.col(src_keys.columns[0]).alias(src)), src, "left_semi")
             .join(dst_keys.select(F.col(dst_keys.columns[0]).alias(dst)), dst, "left_semi")
-            .dropDuplicates(cols))
-    fresh = cand.join(existing.select(*cols), cols, "left_anti")
-    return existing.unionByName(fresh.select(*existing.columns))
+            .dropDuplicates(cols).join(existing.select(*cols), cols, "left_anti").select(*cols))
+
+
+def merge_edges(existing: DataFrame, rows: DataFrame, src_keys: DataFrame, dst_keys: DataFrame,
+                src: str, dst: str, key_props: tuple = ()) -> DataFrame:
+    """Insert absent edges whose two endpoints exist. Running it again with the same rows adds nothing."""
+    return existing.unionByName(new_edges(existing, rows, src_keys, dst_keys, src, dst, key_props).select(*existing.columns))
 
 
 def load_episodes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

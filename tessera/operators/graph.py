@@ -122,11 +122,54 @@ def pair_shortest_path(edges: DataFrame, source, target) -> DataFrame:
         frontier = nxt
 
 
+def _spread_least(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give every node the least value that reaches it along the edges: (node, value).
+
+    ``values`` has (node, value) of some nodes. Only nodes whose value fell in a round pass it on in the next.
+    """
+    known = fell = values.select("node", "value").checkpoint(eager=True)
+    while not fell.isEmpty():
+        sent = fell.join(edges, fell["node"] == edges["src"]).groupBy(F.col("dst").alias("node")).agg(F.min("value").alias("sent"))
+        now = known.join(sent, "node", "full").select(
+            "node", F.least("value", "sent").alias("value"), F.coalesce(F.col("sent") < F.col("value"), F.col("value").isNull()).alias("fell"))
+        now = now.checkpoint(eager=True)
+        known, fell = now.select("node", "value"), now.filter("fell").select("node", "value")
+    return known
+
+
+def circles(edges: DataFrame) -> DataFrame:
+    """Strongly connected components with more than one node: (node, circle), circle being the smallest node.
+
+    Every node first learns the smallest node that leads to it. A node that nothing smaller leads to is the
+    smallest of its component, which consists of the nodes with its number that lead back to it. These are
+    settled, links to and from them are dropped, and the rest goes on. Each pass costs about as many rounds as the
+    links of a shortest path, and no table is larger than the nodes and links themselves.
+    """
+    checkpoint_dir(edges.sparkSession)
+    open_ = edges.select("src", "dst").filter("src <> dst").distinct().checkpoint(eager=True)
+    found = []
+    while not open_.isEmpty():
+        nodes = open_.select(F.col("src").alias("node")).union(open_.select("dst")).distinct()
+        reached = _spread_least(nodes.withColumn("value", F.col("node")), open_)
+        start, end = (reached.select(F.col("node").alias(c), F.col("value").alias(f"{c}_value")) for c in ("src", "dst"))
+        # only links inside one number can close a circle there; they are followed backwards from its smallest node
+        inside = open_.join(start, "src").join(end, "dst").filter("src_value = dst_value").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        settled = _spread_least(reached.filter("node = value"), inside.checkpoint(eager=True))
+        found.append(settled)
+        gone = settled.select(F.col("node").alias("src"))
+        open_ = (open_.join(gone, "src", "left_anti").join(gone.withColumnRenamed("src", "dst"), "dst", "left_anti")
+                 .select("src", "dst").checkpoint(eager=True))
+    if not found:
+        return open_.select(F.col("src").alias("node"), F.col("dst").alias("circle"))
+    members = _union_all(found).withColumnRenamed("value", "circle")
+    return members.join(members.filter("node <> circle").select("circle").distinct(), "circle", "left_semi").select("node", "circle")
+
+
 def longest_chain(edges: DataFrame) -> DataFrame:
     """Longest chain of nodes each linked to the next, over links that close no cycle.
 
-    A link to a smaller id always counts; one to a larger id counts unless its start can be
-    reached from its end. What counts forms an acyclic graph. Round r keeps the nodes that start
+    A link to a smaller id always counts; one to a larger id counts unless both ends lie
+    in one circle. What counts forms an acyclic graph. Round r keeps the nodes that start
     a chain of exactly r links, each with its smallest such chain (element by
     element): it is the node followed by the smallest chain of r - 1 links among
     its successors kept in round r - 1. The level sets only shrink, so a round
@@ -136,8 +179,9 @@ def longest_chain(edges: DataFrame) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     ahead = edges.filter(F.col("dst") > F.col("src"))
-    circular = reachable(edges, ahead.select(F.col("dst").alias("seed")).distinct()).select(
-        F.col("seed").alias("dst"), F.col("node").alias("src"))
+    member = circles(edges).checkpoint(eager=True)
+    circular = (ahead.join(member.withColumnRenamed("node", "src"), "src")
+                .join(member.withColumnRenamed("node", "dst"), ["dst", "circle"]).select("src", "dst"))
     back = edges.filter(F.col("dst") < F.col("src")).unionByName(
         ahead.join(circular, ["src", "dst"], "left_anti")).checkpoint(eager=True)
     nodes = back.select(F.col("src").alias("node")).union(back.select(F.col("dst").alias("node"))).distinct()

@@ -8,6 +8,7 @@ requests at once; one request gives the answer a single checkout call would.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.money import MONEY, dec, order_amounts, to_money
 from tessera.functions.ordering import global_position, top_k
 from tessera.session import checkpoint_dir
+from tessera.sources.tables import update_by_key
 
 ARRIVAL_ORDER = ["received_ts", "request_id"]
 
@@ -97,7 +99,11 @@ def customers_with_history(orders: DataFrame, orderlines: DataFrame) -> DataFram
 
 def first_purchase_flags(requests: DataFrame, orders: DataFrame, orderlines: DataFrame) -> DataFrame:
     """request_id, customerid, first_purchase = the customer has no purchase history."""
-    history = customers_with_history(orders, orderlines).withColumn("__seen", F.lit(True))
+    return _flag_first(requests, customers_with_history(orders, orderlines))
+
+
+def _flag_first(requests: DataFrame, buyers: DataFrame) -> DataFrame:
+    history = buyers.select("customerid").withColumn("__seen", F.lit(True))
     reqs = requests.filter(F.col("customerid").isNotNull()).select("request_id", "customerid")
     return (reqs.join(history, "customerid", "left")
             .select("request_id", "customerid", F.col("__seen").isNull().alias("first_purchase")))
@@ -130,10 +136,19 @@ def previous_month(as_of) -> tuple[Column, Column]:
 
 def monthly_best_sellers(orderlines: DataFrame, as_of="2026-01-01", k: int = 50) -> DataFrame:
     """Products sold in the largest quantity in the calendar month before as_of: rank, prod_id, sold."""
+    return best_sellers(month_sales(orderlines, as_of), k)
+
+
+def month_sales(orderlines: DataFrame, as_of="2026-01-01") -> DataFrame:
+    """Units of every product sold in the calendar month before as_of: prod_id, sold."""
     start, end = previous_month(as_of)
     month = (orderlines.filter((F.col("orderdate") >= start) & (F.col("orderdate") < end))
              .dropDuplicates(["orderid", "orderlineid"]))
-    sold = month.groupBy("prod_id").agg(F.sum("quantity").alias("sold"))
+    return month.groupBy("prod_id").agg(F.sum("quantity").alias("sold"))
+
+
+def best_sellers(sold: DataFrame, k: int = 50) -> DataFrame:
+    """The k products with the most units: rank, prod_id, sold."""
     ranked = top_k(sold, [F.col("sold").desc(), F.col("prod_id").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "prod_id", "sold")
 
@@ -310,6 +325,40 @@ def admit_requests(requests: DataFrame, lines: DataFrame, inventory: DataFrame,
             .select("request_id", F.coalesce("accepted", F.lit(True)).alias("accepted")).checkpoint(eager=True))
 
 
+def stock_pressure(inventory: DataFrame, requests: DataFrame, lines: DataFrame, decisions: DataFrame, threshold=Decimal("0.2"),
+                   chunk: int = 1 << 16) -> DataFrame:
+    """Demand, supply and the moment of low stock: prod_id, asked, served, refused, stock_left, is_low, low_since.
+
+    ``requests`` and ``lines`` are valid baskets, ``decisions`` says which were accepted. A product is low when
+    stock / (opening stock + sales) is below ``threshold``. ``low_since`` is the received_ts of the accepted request that
+    made it low, in arrival order. Stock only falls, so that is the first request at which the running sum
+    of served units passes what the product could spare; sums run over chunks of consecutive requests, so a
+    hot product is spread over many tasks.
+    """
+    units = (lines.groupBy("request_id", "prod_id").agg(F.sum("quantity").alias("units"))
+             .join(decisions, "request_id").join(inventory.select("prod_id"), "prod_id", "left_semi").checkpoint())
+    per_product = units.groupBy("prod_id").agg(F.sum("units").alias("asked"), F.sum(F.when(F.col("accepted"), F.col("units"))).alias("served"))
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    stock = inventory.select("prod_id", "quan_in_stock", "sales").join(per_product, "prod_id", "left").select(
+        "prod_id", "quan_in_stock", "sales", number("asked"), number("served"))
+
+    def low(left: Column) -> Column:
+        total = (F.col("quan_in_stock") + F.col("sales")).cast("decimal(20,0)")
+        left = left.cast("decimal(20,0)")
+        return F.when(total > 0, left < dec(threshold) * total).when(total < 0, left > dec(threshold) * total).otherwise(F.lit(False))
+
+    left = F.col("quan_in_stock") - F.col("served")
+    turned = stock.filter(~low(F.col("quan_in_stock")) & low(left)).select("prod_id", "quan_in_stock", "sales")
+    arrival = global_position(requests.join(decisions.filter("accepted"), "request_id", "left_semi").select("request_id", "received_ts"),
+                              ARRIVAL_ORDER, name="seq")
+    served = units.filter("accepted").join(turned.select("prod_id"), "prod_id", "left_semi").join(arrival, "request_id")
+    before = _prefix_before(served, "prod_id", "seq", {"before": F.col("units")}, chunk).join(turned, "prod_id")
+    since = (before.filter(low(F.col("quan_in_stock") - F.col("before") - F.col("units")))
+             .groupBy("prod_id").agg(F.min(F.struct("seq", "received_ts")).getField("received_ts").alias("low_since")))
+    return stock.join(since, "prod_id", "left").select(
+        "prod_id", "asked", "served", (F.col("asked") - F.col("served")).alias("refused"), left.alias("stock_left"), low(left).alias("is_low"), "low_since")
+
+
 def _union_parts(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -336,10 +385,9 @@ def record_order_lines(lines: DataFrame, order_ids: DataFrame, requests: DataFra
 def apply_sales(inventory: DataFrame, lines: DataFrame) -> DataFrame:
     """Take sold quantities from stock and add them to sales; one row per inventory row."""
     sold = lines.groupBy("prod_id").agg(F.sum("quantity").alias("__q"))
-    q = F.coalesce(F.col("__q"), F.lit(0))
-    return (inventory.join(sold, "prod_id", "left")
-            .select("prod_id", (F.col("quan_in_stock") - q).alias("quan_in_stock"),
-                    (F.col("sales") + q).alias("sales")))
+    q = F.coalesce(F.col("c.__q"), F.lit(0))
+    return update_by_key(inventory.select("prod_id", "quan_in_stock", "sales"), sold, ["prod_id"],
+                         {"quan_in_stock": F.col("t.quan_in_stock") - q, "sales": F.col("t.sales") + q})
 
 
 # ---------------------------------------------------------------- replenishment
@@ -397,21 +445,36 @@ def reorder_plan(candidates: DataFrame, as_of="2026-01-01", factors=(Decimal("1.
 
 def replenish(inventory: DataFrame, plan: DataFrame) -> DataFrame:
     """Credit planned stock at once: quan_in_stock = round(stock + factor * (stock + sales)); sales unchanged."""
-    p = plan.select("prod_id", "factor")
-    stock = F.col("quan_in_stock").cast("decimal(20,0)")
-    total = (F.col("quan_in_stock") + F.col("sales")).cast("decimal(20,0)")
-    new_stock = F.when(F.col("factor").isNotNull(), F.round(stock + F.col("factor") * total, 0).cast("bigint")) \
-        .otherwise(F.col("quan_in_stock"))
-    return inventory.join(p, "prod_id", "left").select(
-        "prod_id", new_stock.alias("quan_in_stock"), "sales")
+    stock = F.col("t.quan_in_stock").cast("decimal(20,0)")
+    total = (F.col("t.quan_in_stock") + F.col("t.sales")).cast("decimal(20,0)")
+    return update_by_key(inventory.select("prod_id", "quan_in_stock", "sales"), plan.select("prod_id", "factor"), ["prod_id"],
+                         {"quan_in_stock": F.round(stock + F.col("c.factor") * total, 0).cast("bigint")})
 
 
 # ---------------------------------------------------------------- whole checkout
 
+@dataclass
+class PastSales:
+    """What a checkout needs to know of earlier orders."""
+    buyers: DataFrame  #: customerid of everyone who bought something, once each
+    best: DataFrame  #: customerid of the best customers
+    last_order: DataFrame  #: orderid of the latest order; other rows do no harm
+
+    @staticmethod
+    def of(customers: DataFrame, orders: DataFrame, orderlines: DataFrame, as_of="2026-01-01") -> PastSales:
+        best = best_customers(top_spenders(customers, orders), monthly_best_sellers(orderlines, as_of), orders, orderlines)
+        return PastSales(customers_with_history(orders, orderlines), best, orders.select("orderid"))
+
+
 def first_accepted_purchase(accepted: DataFrame, orders: DataFrame, orderlines: DataFrame) -> DataFrame:
+    """``first_served`` where past sales are given as tables."""
+    return first_served(accepted, customers_with_history(orders, orderlines))
+
+
+def first_served(accepted: DataFrame, buyers: DataFrame) -> DataFrame:
     """request_id, first_purchase: the customer had no history and this is their first accepted
     request of the batch in arrival order (an earlier accepted request creates history)."""
-    flags = first_purchase_flags(accepted, orders, orderlines)
+    flags = _flag_first(accepted, buyers)
     # one customer may send a large share of all requests: take the first per
     # customer with a map-side-combined min instead of a per-customer window
     first = accepted.groupBy("customerid").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("__first"))
@@ -422,6 +485,12 @@ def first_accepted_purchase(accepted: DataFrame, orders: DataFrame, orderlines:
 
 def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, orders: DataFrame,
              orderlines: DataFrame, requests: DataFrame, as_of="2026-01-01", mode: str = "compound") -> dict:
+    """``serve`` a batch of requests to a store whose past sales are given as tables."""
+    return serve(customers, products, inventory, PastSales.of(customers, orders, orderlines, as_of), requests, mode)
+
+
+def serve(customers: DataFrame, products: DataFrame, inventory: DataFrame, past: PastSales, requests: DataFrame,
+          mode: str = "compound") -> dict:
     """Serve a batch of purchase requests end to end.
 
     Promotion lists are fixed at the start of the batch; stock is decided exactly as
@@ -447,19 +516,16 @@ def checkout(customers: DataFrame, products: DataFrame, inventory: DataFrame, or
     invalid = invalid.unionByName(too_large)
     valid, lines = (x.join(too_large.select("request_id"), "request_id", "left_anti") for x in (valid, lines))
     decisions = admit_requests(valid, lines, inventory)
-    ok =decisions.filter("accepted").select("request_id")
+    ok = decisions.filter("accepted").select("request_id")
     accepted = valid.join(ok, "request_id", "left_semi")
     acc_lines = lines.join(ok, "request_id", "left_semi")
 
     offer = overstock_offer(products, inventory)
-    spenders = top_spenders(customers, orders)
-    sellers = monthly_best_sellers(orderlines, as_of)
-    best = best_customers(spenders, sellers, orders, orderlines)
     slowest = slowest_category(products, inventory)
-    flags = first_accepted_purchase(accepted, orders, orderlines)
-    discounts = line_discounts(acc_lines, flags, offer, best, slowest, products)
+    flags = first_served(accepted, past.buyers)
+    discounts = line_discounts(acc_lines, flags, offer, past.best, slowest, products)
     priced = price_baskets(discounts, acc_lines, products, mode)
-    ids = assign_order_ids(accepted, orders)
+    ids = assign_order_ids(accepted, past.last_order)
     header = (accepted.select("request_id", "customerid", F.to_date("request_ts").alias("orderdate"))
               .join(ids, "request_id").join(priced, "request_id").checkpoint(eager=True))
     ids = header.select("request_id", "orderid")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import retail as R
+from tessera.operators.baskets import also_bought
 from tessera.session import checkpoint_dir, feed_dir, new_run_dir
 from tessera.sources.tables import append_rows, read_table, write_snapshot
 
@@ -160,6 +161,17 @@ def admit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions
 
 
+def stock_pressure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the request feed asked of every stocked product, what it got, and when its stock ran low."""
+    shop = Shop.read(spark, data_dir)
+    return R.stock_pressure(shop.inventory, *_admitted(shop))
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With every product the five others most often bought in the same orders."""
+    return also_bought(read_table(spark, data_dir, "orderlines"))
+
+
 def _accepted(shop: Shop):
     valid, lines, decisions = _admitted(shop)
     ok = decisions.filter("accepted").select("request_id")

@@ -206,3 +206,15 @@ SELECT * FROM products WHERE prod_id NOT IN (SELECT prod_id FROM products WHERE
 DEDUPE_REQUEST_REPLAYS_SQL = "WITH " + _REQUESTS + """
 SELECT request_id, request_ts, received_ts, customerid, prods, quantities FROM r
 """
+
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH held AS (SELECT DISTINCT orderid, prod_id FROM orderlines),
+n AS (SELECT prod_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (
+    SELECT a.prod_id, b.prod_id AS other_id, count(*) AS c
+    FROM held a JOIN held b ON a.orderid = b.orderid AND a.prod_id <> b.prod_id GROUP BY 1, 2)
+SELECT p.prod_id, row_number() OVER (PARTITION BY p.prod_id ORDER BY c / (x.n + y.n - c) DESC, other_id)::INT AS rank,
+    other_id, c AS orders_together, c / (x.n + y.n - c) AS share
+FROM pairs p JOIN n x ON x.prod_id = p.prod_id JOIN n y ON y.prod_id = p.other_id
+QUALIFY rank <= 5
+"""

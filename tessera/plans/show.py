@@ -16,6 +16,7 @@ from tessera.functions.ordering import top_k
 from tessera.operators import graph as G
 from tessera.operators import graph_build as B
 from tessera.operators import recommend as M
+from tessera.operators.influence import influence
 from tessera.operators.paths import path_counts_long, two_hop_paths
 from tessera.session import checkpoint_dir, new_run_dir
 from tessera.sources.tables import read_table, write_snapshot
@@ -585,6 +586,12 @@ def global_top_friend_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.col("edges").desc(), F.col("topic_id").asc()).limit(1)
 
 
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central every user is: befriended by many, and by people who are central themselves."""
+    g = ShowGraph(spark, data_dir)
+    return influence(g.users.select(F.col("user_id").alias("node")), g.friend_edges).withColumnRenamed("node", "user_id")
+
+
 def friend_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     g = ShowGraph(spark, data_dir)
     w = M.circle_topic_weights(g.friend_edges, g.users, 1, 3)

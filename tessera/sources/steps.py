@@ -35,11 +35,40 @@ class StepTables:
         files, marker = self._path(f"_finished/{step}")
         files.create(marker, True).close()
 
-    def read(self, table: str, schema: str | T.StructType, step: int | None = None) -> DataFrame:
-        """Rows of all finished steps, or of one."""
+    def read(self, table: str, schema: str | T.StructType, first: int = 0) -> DataFrame:
+        """Rows of all finished steps from ``first`` on."""
         last, (files, folder) = self.last(), self._path(table)
         fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if last < 0 or not files.exists(folder):
             return self.spark.createDataFrame([], fields)
         rows = self.spark.read.schema(T.StructType([*fields.fields, T.StructField("step", T.IntegerType())])).parquet(folder.toString())
-        return rows.filter(F.col("step") == step if step is not None else F.col("step") <= last).drop("step")
+        return rows.filter(F.col("step").between(first, last)).drop("step")
+
+
+class RunningSums:
+    """Sums by key to which every step adds.
+
+    A step stores its own changes only; every ``MERGE``-th stores all sums so far. So a reading covers
+    fewer than ``MERGE`` steps, however many there were.
+    """
+
+    MERGE = 16
+
+    def __init__(self, store: StepTables, table: str, key: str, **sums: str):
+        self.store, self.table, self.key, self.sums = store, table, key, sums
+        self.schema = ", ".join([f"{key} long"] + [f"{name} {kind}" for name, kind in sums.items()])
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in self.sums.items()])
+
+    def read(self) -> DataFrame:
+        """One row for each key that any finished step has named; a sum of nothing but nulls is null."""
+        last = self.store.last()
+        return self._summed(self.store.read(self.table, self.schema, last - last % self.MERGE))
+
+    def add(self, step: int, changes: DataFrame) -> None:
+        """Store what a step adds; ``changes`` may have several rows for a key."""
+        changes = self._summed(changes)
+        if step and step % self.MERGE == 0:
+            changes = self._summed(self.read().unionByName(changes))
+        self.store.write(self.table, step, changes)

@@ -25,6 +25,7 @@ CASES = [
     ("replenish_store", shop_sql.REPLENISH_STORE_SQL),
     ("cluster_inventory_by_ratio", shop_sql.CLUSTER_INVENTORY_BY_RATIO_SQL),
     ("delete_products", shop_sql.DELETE_PRODUCTS_SQL),
+    ("also_bought_products", shop_sql.ALSO_BOUGHT_PRODUCTS_SQL),
     ("dedupe_request_replays", shop_sql.DEDUPE_REQUEST_REPLAYS_SQL),
 ]
 

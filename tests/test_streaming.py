@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
+from tessera.operators.retail import checkout
 from tessera.plans.shop import Shop
-from tessera.streaming.checkout_stream import REQUEST_SCHEMA, checkout_stream, dedupe_to_table
+from tessera.sources.steps import RunningSums
+from tessera.streaming.checkout_stream import OUTCOME_SCHEMA, REQUEST_SCHEMA, ShopStore, checkout_stream, dedupe_to_table
 
 
 def _feed(spark, sf_dir, folder):
@@ -59,14 +62,36 @@ def test_checkout_stream_over_several_batches_serves_each_request_once(spark, sf
     rows = out.collect()
     ids = [r.request_id for r in rows]
     assert len(ids) == len(set(ids)) == reqs.select("request_id").distinct().count()
-    store = os.path.join(folder, "store")
-    batches = sorted(d for d in os.listdir(os.path.join(store, "inventory")) if d.startswith("batch="))
-    assert len(batches) >= 2
-    last = spark.read.parquet(os.path.join(store, "inventory", batches[-1]))
-    opening = {r.prod_id: r.quan_in_stock for r in shop.inventory.collect()}
-    for r in last.collect():
-        if opening[r.prod_id] >= 0:
-            assert r.quan_in_stock >= 0
+    store = ShopStore(spark, os.path.join(folder, "store"), shop.customers, shop.products)
+    assert store.steps.last() >= 2
+    opening = {r.prod_id: r for r in shop.inventory.collect()}
+    sold = {r.prod_id: r.q for r in store.steps.read("orderlines", "prod_id long, quantity long").groupBy("prod_id").agg(F.sum("quantity").alias("q")).collect()}
+    last = store.inventory().collect()
+    assert len(last) == len(opening)
+    for r in last:
+        assert r.quan_in_stock == opening[r.prod_id].quan_in_stock - sold.get(r.prod_id, 0)
+        assert r.sales == opening[r.prod_id].sales + sold.get(r.prod_id, 0)
+        assert r.quan_in_stock >= min(0, opening[r.prod_id].quan_in_stock)
+
+
+def test_batches_see_the_same_past_as_whole_tables(spark, sf0001, monkeypatch):
+    """Five batches from running sums equal checkouts that read all orders, also where sums are merged in between."""
+    monkeypatch.setattr(RunningSums, "MERGE", 2)
+    shop = Shop.read(spark, sf0001)
+    store = ShopStore(spark, tempfile.mkdtemp(prefix="sums-"), shop.customers, shop.products, as_of="2026-02-01")
+    store.open(shop.inventory, shop.orders, shop.orderlines)
+    inventory, orders, lines = shop.inventory, shop.orders, shop.orderlines
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    for n in range(5):
+        batch = shop.requests.filter(shop.requests.request_id % 5 == n).dropDuplicates(["request_id"])
+        want = checkout(shop.customers, shop.products, inventory, orders, lines, batch, "2026-02-01")
+        want = {name: df.checkpoint() for name, df in want.items()}
+        store(batch, n)
+        store(batch, n)  # a repeated batch changes nothing
+        assert rows(store.steps.read("outcome", OUTCOME_SCHEMA, n + 1)) == rows(want["outcome"])
+        assert rows(store.inventory()) == rows(want["inventory"])
+        inventory, orders = want["inventory"], orders.unionByName(want["orders"])
+        lines = lines.unionByName(want["orderlines"].select(*lines.columns))
 
 
 def test_requests_of_any_age_are_taken(spark, sf0001):

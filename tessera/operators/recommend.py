@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tessera.functions.skew import spread_join
 from tessera.operators.graph import top_per_group
 from tessera.session import checkpoint_dir
-from tessera.operators.paths import (end_value_counts, extend_counts, path_counts_long, reach_within,
-                                     reused_after_three, reused_after_two, two_hop_paths)
+from tessera.operators.paths import (end_value_counts, extend_counts, path_counts_long, reused_after_three,
+                                     reused_after_two, two_hop_paths)
 
 
 def friend_edges(friendships: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def circle_topic_weights(edges: DataFrame, users: DataFrame, min_hops: int = 1,
     counts = end_value_counts(edges, seeds_of(users), fav, max_hops).filter(F.col("hops") >= min_hops)
     by = ["seed", "hops"] if by_depth else ["seed"]
     per = counts.groupBy(*by, F.col("value").alias("topic_id")).agg(F.sum("paths").alias("paths"))
-    totals = per.groupBy(*by).agg(F.sum("paths").alias("__total"))
-    return (per.filter(F.col("topic_id").isNotNull()).join(totals, by)
+    # a window has at most one row per topic
+    return (per.withColumn("__total", F.sum("paths").over(Window.partitionBy(*by))).filter(F.col("topic_id").isNotNull())
             .select(*by, "topic_id", "paths", (F.lit(1.0) - F.col("paths") / F.col("__total")).alias("weight")))
 
 
@@ -82,10 +82,9 @@ def recommend_episodes(edges: DataFrame, users: DataFrame, episodes: DataFrame,
     """(seed_id, rank, episode_id, title): the circle's commonest favourite topic, then the
     top-k liked episodes carrying it by score (nulls first), then id.
 
-    Candidates are the favourite episodes of users min..max hops away. They are
-    found by pairing each seed's nodes at up to max_hops - 1 hops, tagged with the
-    seed's chosen topic, with the on-topic favourite episodes of those nodes'
-    friends, so only matching candidates are ever produced.
+    Candidates are the favourite episodes of users min..max hops away. Each seed's topic
+    travels along with it for up to max_hops - 1 hops and meets the on-topic favourite episodes of the
+    reached users' friends, so only matching candidates are ever produced.
     """
     weights = circle_topic_weights(edges, users, min_hops, max_hops)
     chosen = top_per_group(weights, ["seed"], [F.col("weight").asc(), F.col("topic_id").asc()], 1) \
@@ -95,11 +94,13 @@ def recommend_episodes(edges: DataFrame, users: DataFrame, episodes: DataFrame,
     # (node, topic, episode): episodes liked by a friend of the node, with each topic they carry
     friend_likes = (edges.select(F.col("src").alias("node"), F.col("dst").alias("__to")).join(fav, "__to")
                     .select("node", "episode_id").distinct().join(on_topic, "episode_id"))
-    near = reach_within(edges, seeds_of(users), max_hops - 1)
     if min_hops > 1:
         raise ValueError("recommend_episodes counts the circle from one hop")
-    cand = (near.join(chosen, "seed").join(friend_likes, ["node", "topic_id"])
-            .select("seed", "episode_id").distinct())
+    near = [chosen.checkpoint(eager=True).select("seed", F.col("seed").alias("node"), "topic_id")]
+    for _ in range(max_hops - 1):
+        near.append(near[-1].join(edges.select(F.col("src").alias("node"), F.col("dst").alias("__to")), "node")
+                    .select("seed", F.col("__to").alias("node"), "topic_id"))
+    cand = _union(near).join(friend_likes, ["node", "topic_id"]).select("seed", "episode_id").distinct()
     scored = cand.join(episode_score(episodes), "episode_id").join(episodes.select("episode_id", "title"),
                                                                    "episode_id")
     ranked = top_per_group(scored, ["seed"], [F.col("score").desc_nulls_first(), F.col("episode_id").asc()], k)
@@ -230,12 +231,12 @@ def similar_items(topic_edges: DataFrame, episodes: DataFrame, k: int = 10) -> D
 def weighted_similar_items(topic_edges: DataFrame, weights: DataFrame) -> DataFrame:
     """(seed_id, episode_id, score, topics): every other episode by the summed weight of matches."""
     e = topic_edges.select("episode_id", "topic_id", "score")
-    w = weights.select("topic_id", "topic", "weight")
-    left = e.select(F.col("episode_id").alias("seed_id"), "topic_id", F.col("score").alias("__s1"))
+    # weights ride on the edges, so the pairs need no further join
+    left = (e.join(weights.select("topic_id", "topic", "weight"), "topic_id")
+            .select(F.col("episode_id").alias("seed_id"), "topic_id", F.col("score").alias("__s1"), "topic", "weight"))
     right = e.select("episode_id", "topic_id", F.col("score").alias("__s2"))
     pairs = spread_join(left, right, "topic_id").filter(
         (F.col("seed_id") != F.col("episode_id")) | (F.col("__s1") != F.col("__s2")))
-    pairs = pairs.join(w, "topic_id")
     return pairs.groupBy("seed_id", "episode_id").agg(
         F.sum("weight").alias("score"),
         F.sort_array(F.collect_list(F.struct("topic", "weight"))).alias("topics"))

@@ -20,13 +20,23 @@ from tessera.session import new_run_dir
 from tessera.sources.tables import read_table, write_snapshot
 
 
+#: Documents that Spark hands to a Python worker at once. Its default of 10,000 takes tens of megabytes several times over.
+BATCH = 2000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
+    _in_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train(docs, toxicity_labels(spark, data_dir)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates."""
+    _in_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write token ids in the mixed order; returns where each document's ids are."""
+    _in_small_batches(spark)
     folder = new_run_dir(spark, "training-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return read_store(spark, folder, write_store(in_mixed_order(docs), folder, tokenizer, keep_order=True))

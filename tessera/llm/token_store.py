@@ -50,7 +50,7 @@ class Encoder:
     table's size is fixed.
     """
 
-    PLACES, MOST_IDS, CHUNK = 1 << 20, 1 << 23, 1 << 20
+    PLACES, MOST_IDS, CHUNK = 1 << 19, 1 << 22, 1 << 18
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -90,6 +90,22 @@ def load_appearances(raw: DataFrame, episodes: DataFrame) -> DataFrame:
     return pairs.select("character", "episode_id").join(actor, "character")
 
 
+def cast_register(raw: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Who played each character: character, actor, episodes, first_episode, last_episode.
+
+    Actor texts that differ only in white space or case are one actor, shown as spelled on most rows (ties to
+    the smallest spelling). Rows without a character, a name or a loaded episode are left out.
+    """
+    name = F.trim(F.regexp_replace("actor", r"[ \t\n\x0B\f\r]+", " "))
+    rows = (raw.filter(F.col("character").isNotNull()).select("character", "episode_id", name.alias("name")).filter("name <> ''")
+            .join(episodes.select("episode_id"), "episode_id", "left_semi").withColumn("who", F.lower("name")))
+    spelled = (rows.groupBy("who", "name").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("who").agg(F.min(F.struct(-F.col("n"), "name")).getField("name").alias("actor")))
+    played = rows.select("character", "who", "episode_id").distinct().groupBy("character", "who").agg(
+        F.count(F.lit(1)).alias("episodes"), F.min("episode_id").alias("first_episode"), F.max("episode_id").alias("last_episode"))
+    return played.join(spelled, "who").select("character", "actor", "episodes", "first_episode", "last_episode")
+
+
 def load_topics(raw: DataFrame, episodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(topic nodes (topic_id, topic), edges (episode_id, topic_id, score, topic), rejected rows)."""
     named = raw.filter(F.col("topic_id").isNotNull())

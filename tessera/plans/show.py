@@ -161,6 +161,12 @@ def load_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ShowGraph(spark, data_dir).appearances
 
 
+def cast_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cast list, with spelling variants of actors joined."""
+    g = ShowGraph(spark, data_dir)
+    return B.cast_register(g.raw("appearances"), g.episode_ids)
+
+
 def load_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic edges; the topic nodes and rejected feed rows are written beside them."""
     g = ShowGraph(spark, data_dir)

@@ -317,3 +317,15 @@ q AS (
 SELECT seed AS seed_id, CAST(rank AS INTEGER) AS rank, f AS friend_id, CAST(hops AS INTEGER) AS hops FROM (
   SELECT *, row_number() OVER (PARTITION BY seed ORDER BY hops, f) AS rank FROM q) WHERE rank <= 4
 """
+
+CAST_REGISTER_SQL = r"""
+WITH r AS (
+    SELECT character, episode_id, trim(regexp_replace(actor, '\s+', ' ', 'g')) AS name FROM appearances
+    WHERE character IS NOT NULL AND episode_id IN (SELECT episode_id FROM episodes)),
+spelled AS (
+    SELECT lower(name) AS who, name FROM r WHERE name <> '' GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY who ORDER BY count(*) DESC, name) = 1)
+SELECT character, any_value(s.name) AS actor, count(DISTINCT episode_id) AS episodes,
+    min(episode_id) AS first_episode, max(episode_id) AS last_episode
+FROM r JOIN spelled s ON lower(r.name) = s.who GROUP BY character, s.who
+"""

@@ -10,6 +10,7 @@ CASES = [
     ("season_links", show_sql.SEASON_LINKS_SQL),
     ("next_episode_links", show_sql.NEXT_EPISODE_LINKS_SQL),
     ("load_appearances", show_sql.LOAD_APPEARANCES_SQL),
+    ("cast_register", show_sql.CAST_REGISTER_SQL),
     ("load_topics", show_sql.LOAD_TOPICS_SQL),
     ("load_users", show_sql.LOAD_USERS_SQL),
     ("link_user_favorites", show_sql.LINK_USER_FAVORITES_SQL),

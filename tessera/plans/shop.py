@@ -296,7 +296,7 @@ def dedupe_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tessera.streaming.checkout_stream import dedupe_to_table
     feed = f"{data_dir.rstrip('/')}/purchase_requests.parquet"
-    out = feed_dir(spark, "dedupe_request_replays", feed)
+    out = feed_dir(spark, "distinct_requests", feed)
     return dedupe_to_table(spark, feed, f"{out}/requests", f"{out}/_checkpoint")
 
 
@@ -305,6 +305,6 @@ def checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.streaming.checkout_stream import checkout_stream as run
     shop = Shop.read(spark, data_dir)
     feed = f"{data_dir.rstrip('/')}/purchase_requests.parquet"
-    out = feed_dir(spark, "checkout_stream", feed)
+    out = feed_dir(spark, "shop_store", feed)
     return run(spark, feed, shop.customers, shop.products,
                shop.inventory, shop.orders, shop.orderlines, f"{out}/store", f"{out}/_checkpoint")

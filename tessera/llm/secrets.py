@@ -57,25 +57,38 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
 
 
 def window_entropy(value: Column, window: int) -> Column:
-    """Largest Shannon entropy, in bits, of any ``window`` consecutive characters of an ASCII string."""
+    """Largest Shannon entropy, in bits, of any ``window`` consecutive characters of an ASCII string.
+
+    The state is small whatever the string's length: the counts of all characters, several packed in one number.
+    """
+    bits = window.bit_length()
+    fit = 63 // bits
     codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-    terms = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(window + 2)])
-    zero = F.struct(F.array_repeat(F.lit(0), 128).alias("n"), F.lit(0.0).alias("sum"),
-                    F.lit(float(window * window)).alias("low"), F.lit(0).alias("i"), codes.alias("codes"))
-
-    def step(a: Column, new: Column) -> Column:
-        full = a["i"] >= window
-        old = F.when(full, F.get(a["codes"], a["i"] - window)).otherwise(-1)
-        count = lambda code: F.get(a["n"], code)
-        change = F.get(terms, count(new) + 1) - F.get(terms, count(new))
-        change = change + F.when(full, F.get(terms, count(old) - 1) - F.get(terms, count(old))).otherwise(0.0)
-        return F.struct(
-            F.transform(a["n"], lambda c, k: c + (k == new).cast("int") - (k == old).cast("int")).alias("n"),
-            (a["sum"] + F.when(old == new, 0.0).otherwise(change)).alias("sum"),
-            F.when(full, F.least(a["low"], a["sum"])).otherwise(a["low"]).alias("low"),
-            (a["i"] + 1).alias("i"), a["codes"].alias("codes"))
-
-    return F.aggregate(codes, zero, step, lambda a: F.lit(log2(window)) - F.least(a["low"], a["sum"]) / window)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.size(codes))
+    table = lambda values: F.array(*[F.lit(x) for x in values])
+    terms = table([c * log2(c) if c else 0.0 for c in range(window + 2)])
+    shifts, units = table([bits * (c % fit) for c in range(128)]), table([1 << bits * (c % fit) for c in range(128)])
+    part = lambda code: F.floor(code / fit).cast("int")
+    moves = F.transform(F.arrays_zip(codes.alias("new"), leaving.alias("old")), lambda x: F.struct(
+        x["new"].alias("new"), part(x["new"]).alias("to"), F.get(units, x["new"]).alias("add"),
+        x["old"].alias("old"), part(x["old"]).alias("off"), F.get(units, x["old"]).alias("less")))
+    zero = F.struct(F.array_repeat(F.lit(0).cast("long"), 128 // fit + 1).alias("n"), F.lit(0.0).alias("sum"),
+                    F.lit(float(window * window)).alias("low"))
+
+    def step(a: Column, x: Column) -> Column:
+        def term(code: Column, place: Column, more: int) -> Column:
+            packed = F.call_function("shiftright", F.get(a["n"], place), F.get(shifts, code))
+            count = packed.bitwiseAND(F.lit((1 << bits) - 1).cast("long")).cast("int")
+            return F.get(terms, count + more) - F.get(terms, count)
+
+        full = x["old"] >= 0
+        change = term(x["new"], x["to"], 1) + F.when(full, term(x["old"], x["off"], -1)).otherwise(0.0)
+        n = F.transform(a["n"], lambda c, k: F.when(k == x["to"], c + x["add"]).otherwise(c)
+                        - F.when(k == x["off"], x["less"]).otherwise(F.lit(0).cast("long")))
+        return F.struct(n.alias("n"), (a["sum"] + F.when(x["old"] == x["new"], 0.0).otherwise(change)).alias("sum"),
+                        F.when(full, F.least(a["low"], a["sum"])).otherwise(a["low"]).alias("low"))
+
+    return F.aggregate(moves, zero, step, lambda a: F.lit(log2(window)) - F.least(a["low"], a["sum"]) / window)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", window: int = 20, classes: dict = CLASSES,

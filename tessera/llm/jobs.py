@@ -17,7 +17,7 @@ from tessera.llm.sharding import shard_rows
 from tessera.llm.token_store import read_store, write_store
 from tessera.llm.vector_search import top_inner_products
 from tessera.session import new_run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_snapshot
 
 SHARDS = 16
 
@@ -83,10 +83,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document, learnt from good labels outside the held-out quarter and unlabelled text."""
-    docs = read_table(spark, data_dir, "documents")
-    _, model = quality.train(docs, read_table(spark, data_dir, "labels").filter(~_fold(4, 2)))
-    return _judged(quality.score_quality(docs, model), 4, 2, 0.7)
+    """Quality of every document, learnt from good labels outside the held-out quarter and text taken as unlabelled.
+
+    That text is drawn from the labelled documents of the same folds; the class prior comes from all documents.
+    """
+    described = write_snapshot(quality.describe(read_table(spark, data_dir, "documents")), f"{new_run_dir(spark, 'quality')}/features")
+    labels = read_table(spark, data_dir, "labels").filter(~_fold(4, 2))
+    _, model = quality.train_described(described, labels, pool=labels)
+    return _judged(quality.score_described(described, model), 4, 2, 0.7)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,18 @@ def test_quality_tells_text_from_junk(spark):
     assert 0.6 < prior < 0.95
     assert np.mean([(got[i] >= 0.7) == bool(i % 5) for i, _ in rows]) > 0.95 and got[900] == got[901] == 0
     assert quality.score_quality(docs.limit(0), []).collect() == []
+
+
+def test_class_prior_comes_from_all_documents(spark):
+    rng = random.Random(5)
+    good = lambda: " ".join(sentence(rng) for _ in range(rng.randint(3, 9)))
+    junk = lambda: " ".join(rng.choice(WORDS).upper() + "!!" for _ in range(60))
+    # of the first 600 documents 80% are good, of all 2,400 only 40%
+    rows = [(i, good() if (i % 5 if i < 600 else i % 15 < 4) else junk(), "x") for i in range(2400)]
+    docs = spark.createDataFrame(rows + rows[:3] + [(None, good() * 200, "x")], "doc_id long, text string, features string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(600)], "doc_id long, quality int")
+    prior, model = quality.train(docs, labels, pool=labels)
+    assert abs(prior - 0.4) < 0.06
+    got = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
+    assert np.mean([(got[i] >= 0.7) == (text[-1] == ".") for i, text, _ in rows]) > 0.95
+    assert quality.train(docs, labels.limit(0)) == quality.train(docs.limit(0), labels) == (0.5, [])

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import records
 from tessera.operators import retail as R
 from tessera.operators.baskets import also_bought
 from tessera.session import checkpoint_dir, feed_dir, new_run_dir
@@ -308,3 +309,24 @@ def checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = feed_dir(spark, "shop_store", feed)
     return run(spark, feed, shop.customers, shop.products,
                shop.inventory, shop.orders, shop.orderlines, f"{out}/store", f"{out}/_checkpoint")
+
+
+def audit_shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that breaks the store's own references or totals."""
+    shop = Shop.read(spark, data_dir)
+    return records.audit_records(shop.customers, shop.products, shop.inventory, shop.orders, shop.orderlines)
+
+
+def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the purchase history sorted by customer, so that a look-up of one customer reads few row groups."""
+    shop = Shop.read(spark, data_dir)
+    history = records.purchase_history(shop.orders, shop.orderlines)
+    # orderid too: a customer with very many purchases fills several files
+    laid_out = history.repartitionByRange("customerid", "orderid").sortWithinPartitions("customerid", "orderid")
+    return write_snapshot(laid_out, f"{new_run_dir(spark, 'purchase-history')}/purchase_history.parquet")
+
+
+def returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    shop = Shop.read(spark, data_dir)
+    return records.returning_customers(shop.orders, shop.orderlines)

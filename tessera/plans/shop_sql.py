@@ -218,3 +218,33 @@ SELECT p.prod_id, row_number() OVER (PARTITION BY p.prod_id ORDER BY c / (x.n +
 FROM pairs p JOIN n x ON x.prod_id = p.prod_id JOIN n y ON y.prod_id = p.other_id
 QUALIFY rank <= 5
 """
+
+AUDIT_SHOP_RECORDS_SQL = """
+SELECT 'unknown_customer' AS problem, orderid AS record_id FROM shop_orders WHERE customerid NOT IN (SELECT customerid FROM customers)
+UNION SELECT 'no_lines', orderid FROM shop_orders WHERE orderid NOT IN (SELECT orderid FROM orderlines)
+UNION SELECT 'wrong_total', orderid FROM shop_orders WHERE totalamount IS DISTINCT FROM netamount + tax
+UNION SELECT 'unknown_order', orderid FROM orderlines WHERE orderid NOT IN (SELECT orderid FROM shop_orders)
+UNION SELECT 'repeated_line', orderid FROM orderlines GROUP BY orderid, orderlineid HAVING count(*) > 1
+UNION SELECT 'unknown_product', prod_id FROM (SELECT prod_id FROM orderlines UNION SELECT prod_id FROM inventory)
+  WHERE prod_id NOT IN (SELECT prod_id FROM products)
+UNION SELECT 'no_price', prod_id FROM products WHERE price IS NULL
+UNION SELECT 'no_inventory', prod_id FROM products WHERE prod_id NOT IN (SELECT prod_id FROM inventory)
+UNION SELECT 'negative_stock', prod_id FROM inventory WHERE quan_in_stock < 0
+"""
+
+PURCHASE_HISTORY_SQL = """
+SELECT o.customerid, l.orderid, l.prod_id
+FROM (SELECT orderid, orderlineid, any_value(prod_id) AS prod_id FROM orderlines GROUP BY ALL) l JOIN shop_orders o USING (orderid)
+"""
+
+RETURNING_CUSTOMERS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT customerid, date_trunc('month', orderdate)::DATE AS month
+  FROM shop_orders WHERE orderid IN (SELECT orderid FROM orderlines)),
+firsts AS (SELECT customerid, min(month) AS first_month FROM bought GROUP BY customerid),
+sizes AS (SELECT first_month, count(*) AS everyone FROM firsts GROUP BY first_month)
+SELECT first_month, date_diff('month', first_month, month)::INT AS months_later, count(*) AS customers,
+  count(*) / any_value(everyone) AS share
+FROM bought JOIN firsts USING (customerid) JOIN sizes USING (first_month)
+GROUP BY first_month, months_later
+"""

@@ -27,6 +27,9 @@ CASES = [
     ("delete_products", shop_sql.DELETE_PRODUCTS_SQL),
     ("also_bought_products", shop_sql.ALSO_BOUGHT_PRODUCTS_SQL),
     ("dedupe_request_replays", shop_sql.DEDUPE_REQUEST_REPLAYS_SQL),
+    ("audit_shop_records", shop_sql.AUDIT_SHOP_RECORDS_SQL),
+    ("purchase_history", shop_sql.PURCHASE_HISTORY_SQL),
+    ("returning_customers", shop_sql.RETURNING_CUSTOMERS_SQL),
 ]
 
 

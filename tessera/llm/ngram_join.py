@@ -98,13 +98,26 @@ def _speaks(table: np.ndarray, ids: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return may_contain(table, ids ^ mix(docs.astype(np.uint64)).view(np.int64))
 
 
-def _rarity(sets: DataFrame) -> np.ndarray:
-    """Logarithmic frequency class of every hash slot: a table of fixed size, whatever the input."""
+def _held(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """N-grams of a batch of sets (set_id, ngrams), each with its set."""
+    for i in range(0, len(b), 500):
+        x = b.slice(i, 500)
+        lists = x.column(1).to_pylist()
+        yield np.frombuffer(b"".join(lists), np.uint64), np.repeat(x.column(0).to_numpy(), [len(v) // 8 for v in lists])
+
+
+def _rarity(sets: DataFrame, common, parts: int) -> np.ndarray:
+    """Logarithmic frequency class of every hash slot: a table of fixed size, whatever the input.
+
+    Only n-grams in the table ``common`` count. The others are most of a corpus and would fill every slot.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SLOTS, np.uint32)
         for b in batches:
             for x in b.column(0).to_pylist():
-                total[(np.frombuffer(x, np.uint64) % np.uint64(_SLOTS)).astype(np.int64)] += 1
+                value = np.frombuffer(x, np.uint64)
+                value = value[may_contain(common.value, codes(value, parts))]
+                total[(value % np.uint64(_SLOTS)).astype(np.int64)] += 1
         if total.any():
             for i, x in enumerate(np.split(np.minimum(total, 255).astype(np.uint8), 16)):
                 yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "counts": [zlib.compress(x.tobytes(), 1)]})
@@ -125,8 +138,11 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def _meetings(sets: DataFrame, groups: DataFrame | None, rarity, percent: int, order: int, parts: int) -> DataFrame:
-    """Edges (u, v) that connect all sets of a group which share an n-gram in this order's prefixes."""
+def _meetings(sets: DataFrame, groups: DataFrame | None, common, rarity, percent: int, order: int, parts: int) -> DataFrame:
+    """Edges (u, v) that connect all sets of a group which share an n-gram in this order's prefixes.
+
+    N-grams of one set only come first, whatever their slot in ``rarity`` says: nobody can meet there.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(0, len(b), 500):
@@ -135,7 +151,8 @@ def _meetings(sets: DataFrame, groups: DataFrame | None, rarity, percent: int, o
                 size = np.array([len(v) for v in lists])
                 row, value = np.repeat(np.arange(len(lists)), size), np.concatenate(lists)
                 tie = mix(value ^ np.uint64(0xD6E8FEB86659FD93 * (order + 1) % (1 << 64)))
-                level = rarity.value[(value % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64)
+                level = rarity.value[(value % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64) + np.uint64(1)
+                level[~may_contain(common.value, codes(value, parts))] = 0
                 length = size - _least_shared(size, percent) + 1
                 head = value[_heads(row, level << np.uint64(56) | tie >> np.uint64(8), length)]
                 end = np.cumsum(length)
@@ -286,10 +303,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     speakers = spark.sparkContext.broadcast(bit_table(write_snapshot(first.mapInArrow(voices, "v long"), f"{folder}/speakers")))
     shared = spark.sparkContext.broadcast(shared_keys(docs, prefixes, parts))
     sets = write_snapshot(docs.mapInArrow(pick, "set_id long, ngrams binary"), f"{folder}/sets")
-    rarity = spark.sparkContext.broadcast(_rarity(sets))
+    common = spark.sparkContext.broadcast(shared_keys(sets, _held, parts))
+    rarity = spark.sparkContext.broadcast(_rarity(sets, common, parts))
     groups = None
     for order in range(ORDERS):
-        roots = components(_meetings(sets, groups, rarity, percent, order, parts))
+        roots = components(_meetings(sets, groups, common, rarity, percent, order, parts))
         groups = roots.select(F.col("node").alias("set_id"), F.col("root").alias("group"))
     roots = components(_links(sets, groups, percent, parts))
     placed = (every.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -2,6 +2,7 @@
 
 import re
 
+from tessera.llm import ngram_join
 from tessera.llm.ngram_join import drop_near_duplicates, similar_groups
 from tessera.llm.repeats import drop_repeats
 
@@ -52,6 +53,22 @@ def test_similar_groups(spark, sf0001):
     assert similar_groups(docs.limit(0)).collect() == []
 
 
+def test_half_equal_neighbours_are_not_compared(spark, monkeypatch):
+    # made-up documents, each sharing a quarter of its words with the one before and a quarter with the next
+    own = lambda i: " ".join(f"own{i}x{j}" for j in range(60))
+    passage = lambda i: " ".join(f"shared{i % 80}x{j}" for j in range(30))
+    docs = spark.createDataFrame([(i, f"{passage(i)} {own(i)} {passage(i + 1)}") for i in range(80)], "doc_id long, text string")
+    sizes, links = [], ngram_join._links
+
+    def counted(sets, groups, *rest):
+        sizes.append((sets.count(), groups.count()))
+        return links(sets, groups, *rest)
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    monkeypatch.setattr(ngram_join, "_SLOTS", 64)  # as full as the table gets with a large corpus
+    assert all(r.doc_id == r.component_id for r in similar_groups(docs).collect())
+    assert sizes[0][0] > 40 and sizes[0][1] == 0
+
+
 def test_drop_repeats(spark, sf0001):
     rows, first, want = sorted(corpus(spark, sf0001)), {}, {}
     for i, t in rows:

@@ -12,10 +12,23 @@ row, so a retried task makes the same split.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIR_BLOCK = 1 << 17
+#: Rows of which one task keeps every key in memory.
+TASK_ROWS = 1 << 18
+
+
+def dealt(rows: DataFrame, keys: list[str], number: int) -> DataFrame:
+    """``rows``, about ``number`` of them, dealt by key to so many tasks that each can group its share in memory.
+
+    For keys that hardly repeat. Grouping them before the shuffle, as Spark does otherwise, saves nothing and
+    makes each reading task hold all keys of its part of the input.
+    """
+    return rows.repartition(max(1, ceil(number / TASK_ROWS)), *keys)
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], pair_block: int = PAIR_BLOCK) -> DataFrame:

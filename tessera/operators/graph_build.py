@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.skew import spread_join
+from tessera.functions.skew import dealt, spread_join
 from tessera.functions.parsing import parse_double_text, parse_truncated_int, unreadable
 
 
@@ -140,11 +140,10 @@ def link_foreign_key(users: DataFrame, column: str, targets: DataFrame, target_k
 
 def load_friendships(raw: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct directed (id1, id2) pairs between loaded users; self-pairs kept."""
-    ids = users.select("user_id")
-    return (raw.select("id1", "id2").dropDuplicates()
-            .join(ids.withColumnRenamed("user_id", "id1"), "id1", "left_semi")
-            .join(ids.withColumnRenamed("user_id", "id2"), "id2", "left_semi")
-            .select("id1", "id2"))
+    # by merging, as a table of all users would else be held by every task
+    known = lambda name: users.select(F.col("user_id").alias(name)).hint("merge")
+    return (dealt(raw.select("id1", "id2"), ["id1", "id2"], raw.count()).dropDuplicates()
+            .join(known("id1"), "id1", "left_semi").join(known("id2"), "id2", "left_semi").select("id1", "id2"))
 
 
 def load_references(raw: DataFrame, episodes: DataFrame) -> DataFrame:

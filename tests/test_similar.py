@@ -35,3 +35,8 @@ def test_counts_of_shared_topics_are_summed_in_place(spark, topics, monkeypatch)
     titles = spark.range(60).select(F.col("id").alias("episode_id"), F.concat(F.lit("e"), "id").alias("title")).checkpoint()
     assert M.similar_items(topics, titles).count() == 600
     assert seen == [False]
+
+
+def test_lists_of_shared_topics_are_built_in_place(spark, topics):
+    weights = topics.groupBy("topic_id", "topic").agg(F.lit(0.5).alias("weight")).checkpoint()
+    assert not _moves_pairs(M.weighted_similar_items(topics, weights))

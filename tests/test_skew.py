@@ -1,10 +1,13 @@
 """Joins with one very hot key give what a plain join gives, with few copied rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.skew import TASK_ROWS, dealt, hot_keys, spread_join
 from tessera.operators.graph_build import load_friendships
+from tessera.operators.paths import path_counts
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +50,15 @@ def test_rows_are_dealt_to_enough_tasks(spark):
     out = dealt(rows, ["k"], 5 * TASK_ROWS).withColumn("task", F.spark_partition_id())
     assert out.rdd.getNumPartitions() == 5 and out.count() == 100
     assert out.distinct().count() == 10
+
+
+def test_paths_are_grouped_only_after_they_are_dealt(spark):
+    """Nearly every path joins another pair, so grouping what a task reads would keep all of it in memory."""
+    edges = spark.range(300).select((F.col("id") % 30).alias("src"), (F.col("id") * 7 % 31).alias("dst")).distinct().checkpoint()
+    counts = path_counts(edges, spark.range(30).withColumnRenamed("id", "seed"), 2)
+    for hops in (2,):
+        plan = counts[hops]._jdf.queryExecution().sparkPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate(keys=[seed"):]
+    pairs = [tuple(r) for r in edges.collect()]
+    want = Counter((a, d) for a, b in pairs if a < 30 for c, d in pairs if b == c and not a == b == d)
+    assert {(r["seed"], r["node"]): r["paths"] for r in counts[2].collect()} == want

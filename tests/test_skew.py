@@ -56,7 +56,7 @@ def test_paths_are_grouped_only_after_they_are_dealt(spark):
     """Nearly every path joins another pair, so grouping what a task reads would keep all of it in memory."""
     edges = spark.range(300).select((F.col("id") % 30).alias("src"), (F.col("id") * 7 % 31).alias("dst")).distinct().checkpoint()
     counts = path_counts(edges, spark.range(30).withColumnRenamed("id", "seed"), 2)
-    for hops in (2,):
+    for hops in counts:
         plan = counts[hops]._jdf.queryExecution().sparkPlan().toString()
         assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate(keys=[seed"):]
     pairs = [tuple(r) for r in edges.collect()]

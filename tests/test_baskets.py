@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import baskets
 from tessera.operators import retail as R
@@ -35,6 +36,13 @@ def test_also_bought(spark, monkeypatch, small):
     assert sorted(tuple(r) for r in baskets.also_bought(df).collect()) == every_pair(lines)
 
 
+def test_pairs_are_grouped_only_after_they_are_dealt(spark):
+    """Most products share few orders, so grouping the pairs a task makes would keep nearly all of them in memory."""
+    lines = spark.range(400).select((F.col("id") % 90).alias("orderid"), (F.col("id") * 7 % 60).alias("prod_id"))
+    plan = baskets.also_bought(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate(keys=[prod_id"):]
+
+
 def test_also_bought_example(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3), (4, 3)], "orderid long, prod_id long")
     got = [(r[0], r[1], r[2], r[3], round(r[4], 4)) for r in baskets.also_bought(df).collect()]

@@ -118,31 +118,46 @@ def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return _union_all(levels).select("seed", "node", F.col("hops").cast("int"), "path")
 
 
+#: Nodes that every task may hold to look up the edges from them.
+FEW = 1 << 17
+
+
+def _next_nodes(frontier: DataFrame, few: bool, edges: DataFrame) -> DataFrame:
+    """(node, path) of what one edge leads to from ``frontier``; if that is ``few`` nodes, they go to the edges and no edge moves."""
+    links = edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
+    return (links.join(F.broadcast(frontier) if few else frontier, "node")
+            .select(F.col("__next").alias("node"), F.concat("path", F.array("__next")).alias("path"))
+            .groupBy("node").agg(F.min("path").alias("path")))
+
+
 def pair_shortest_path(edges: DataFrame, source, target) -> DataFrame:
     """One fewest-hop path from ``source`` to ``target``: (hops, path); no row when unconnected.
 
-    Breadth-first from the source only, stopping at the level that reaches the target.
+    Breadth-first from both ends until they meet, each time from the end that reached fewer nodes last.
+    ``edges`` are read once a level and may repeat.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    frontier = spark.createDataFrame([(source, [source])], "node string, path array<string>").checkpoint(eager=True)
-    visited = [frontier.select("node")]
-    e = edges.select(F.col("src").alias("node"), F.col("dst").alias("__next"))
+    # each end: its edges, the nodes reached last with their paths from there, how many, all nodes reached
+    ends = []
+    for node, links in ((source, edges), (target, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))):
+        start = spark.createDataFrame([(node, [node])], "node string, path array<string>").checkpoint(eager=True)
+        ends.append((links, start, 1, [start.select("node")]))
     if source == target:
-        return frontier.select(F.lit(0).alias("hops"), "path")
+        return ends[0][1].select(F.lit(0).alias("hops"), "path")
     for hops in count(1):
-        nxt = (frontier.join(e, "node")
-               .select(F.col("__next").alias("node"), F.concat("path", F.array("__next")).alias("path"))
-               .join(_union_all(visited), "node", "left_anti")
-               .groupBy("node").agg(F.min("path").alias("path"))
-               .checkpoint(eager=True))
-        if nxt.isEmpty():
-            return nxt.select(F.lit(hops).alias("hops"), "path").filter(F.lit(False))
-        hit = nxt.filter(F.col("node") == F.lit(target))
-        if not hit.isEmpty():
-            return hit.select(F.lit(hops).cast("int").alias("hops"), "path")
-        visited.append(nxt.select("node"))
-        frontier = nxt
+        at = int(ends[1][2] < ends[0][2])
+        links, frontier, number, visited = ends[at]
+        frontier = (_next_nodes(frontier, number <= FEW, links).join(_union_all(visited), "node", "left_anti")
+                    .checkpoint(eager=True))
+        number = frontier.count()
+        ends[at] = (links, frontier, number, visited + [frontier.select("node")])
+        first, last = (end[1] for end in ends)
+        met = (first.join(last.select("node", F.col("path").alias("__back")), "node")
+               .select(F.lit(hops).alias("hops"), F.concat("path", F.expr("slice(reverse(__back), 2, size(__back))")).alias("path"))
+               .orderBy("path").limit(1).checkpoint(eager=True))
+        if not number or not met.isEmpty():
+            return met
 
 
 def _spread_least(values: DataFrame, edges: DataFrame) -> DataFrame:

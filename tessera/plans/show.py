@@ -448,7 +448,7 @@ def _labelled_edges(g: ShowGraph) -> DataFrame:
     out = both[0]
     for p in both[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out
 
 
 def shortest_path_any_relation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,8 +457,7 @@ def shortest_path_any_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = g.episodes.agg(F.max("episode_id").alias("hi"), F.min("episode_id").alias("lo")).first()
     if ends is None or ends["hi"] is None:
         return spark.createDataFrame([], "hops int, path array<string>")
-    edges = _labelled_edges(g).checkpoint(eager=True)
-    return G.pair_shortest_path(edges, f"episode:{ends['hi']}", f"episode:{ends['lo']}")
+    return G.pair_shortest_path(_labelled_edges(g), f"episode:{ends['hi']}", f"episode:{ends['lo']}")
 
 
 # ---------------------------------------------------------------- characters, people, topics

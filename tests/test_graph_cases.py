@@ -94,6 +94,32 @@ def test_pair_shortest_path_undirected(spark):
     assert G.pair_shortest_path(e, "4", "9").count() == 0
 
 
+def test_pair_shortest_path_from_both_ends(spark):
+    rng = random.Random(5)
+    pairs = [(str(rng.randrange(40)), str(rng.randrange(40))) for _ in range(60)]
+    e = spark.createDataFrame(pairs + pairs[:9], "src string, dst string").checkpoint()
+    reached, hops = {"1": 0}, 0
+    while hops in reached.values():
+        hops += 1
+        reached.update({b: hops for a, b in pairs if reached.get(a) == hops - 1 and b not in reached})
+    far = max(reached.values())
+    assert far > 3
+    for target in ["1", next(n for n in reached if reached[n] == far), next(n for n in reached if reached[n] == 2),
+                   next(b for b in map(str, range(40)) if b not in reached)]:
+        got = [(r.hops, r.path) for r in G.pair_shortest_path(e, "1", target).collect()]
+        assert [h for h, _ in got] == [reached[n] for n in reached if n == target]
+        for h, path in got:
+            assert (path[0], path[-1], len(path)) == ("1", target, h + 1) and set(zip(path, path[1:])) <= set(pairs)
+
+
+def test_few_nodes_go_to_the_edges(spark):
+    """Looking up the edges of a few nodes must not move all edges."""
+    e = spark.createDataFrame([("1", "2"), ("2", "3")], "src string, dst string").checkpoint()
+    start = spark.createDataFrame([("1", ["1"])], "node string, path array<string>").hint("merge")
+    plan = G._next_nodes(start, True, e)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1  # only what was reached
+
+
 def test_reachable_on_cycle_and_chain(spark):
     e = _edges(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (6, 6)])
     got = {(r.seed, r.node) for r in G.reachable(e, _seeds(spark, [1, 4, 6])).collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators import graph_build as B
 from tessera.operators import recommend as M
-from tessera.operators.paths import end_value_counts, path_counts, path_counts_long
+from tessera.operators.paths import end_value_counts, path_counts, path_counts_long, two_hop_paths
 
 
 def _edges(spark, pairs):
@@ -120,6 +120,16 @@ def test_few_nodes_go_to_the_edges(spark):
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1  # only what was reached
 
 
+def test_two_hop_paths_with_values(spark):
+    edges = [(1, 2), (2, 1), (2, 3), (3, 3), (1, 1)]
+    value = {1: 10, 2: None, 3: 30}
+    values = spark.createDataFrame(list(value.items()), "node bigint, value bigint")
+    got = sorted(tuple(r)[:3] for r in two_hop_paths(_edges(spark, edges), _seeds(spark, [1, 2]), values).collect())
+    assert got == sorted((a, b, d) for a, b in edges for c, d in edges if b == c and a != 3 and not a == b == d)
+    for r in two_hop_paths(_edges(spark, edges), _seeds(spark, [1, 2]), values).collect():
+        assert (r.v0, r.v1, r.v2) == (value[r.seed], value[r.n1], value[r.n2])
+
+
 def test_reachable_on_cycle_and_chain(spark):
     e = _edges(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (6, 6)])
     got = {(r.seed, r.node) for r in G.reachable(e, _seeds(spark, [1, 4, 6])).collect()}

@@ -130,6 +130,15 @@ def test_two_hop_paths_with_values(spark):
         assert (r.v0, r.v1, r.v2) == (value[r.seed], value[r.n1], value[r.n2])
 
 
+def test_walks_are_summed_only_after_they_are_dealt(spark):
+    """Sums by user and topic hardly repeat within what a task reads, so it would keep nearly all of them in memory."""
+    edges = _edges(spark, [(1, 2), (2, 3), (3, 1)]).checkpoint()
+    values = spark.createDataFrame([(1, 5), (2, 6)], "node bigint, value bigint")
+    for hops in (1, 2, 3):
+        plan = end_value_counts(edges, _seeds(spark, [1, 2]), values, hops)._jdf.queryExecution().sparkPlan().toString()
+        assert "REPARTITION_BY_NUM" in plan[plan.rindex("HashAggregate(keys=[seed"):]
+
+
 def test_reachable_on_cycle_and_chain(spark):
     e = _edges(spark, [(1, 2), (2, 3), (3, 1), (4, 5), (6, 6)])
     got = {(r.seed, r.node) for r in G.reachable(e, _seeds(spark, [1, 4, 6])).collect()}
